@@ -32,6 +32,13 @@ HEADER_ALIASES = (
 # Whole-cell substitutions for tick marks in register sheets.
 TICK_REPLACEMENTS = {"√": "Y", "√& graft": "√ & graft"}
 
+# Sheets whose cleaned name matches this hold register years.
+YEAR_SHEET_PATTERN = "^[0-9]"
+
+# Header rows at the top of register and address sheets.
+REGISTER_HEADER_ROWS = 2
+ADDRESS_HEADER_ROWS = 1
+
 # Number of leading (patient) columns that are filled down on follow-on rows.
 PATIENT_COLUMNS = 8
 

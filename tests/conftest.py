@@ -5,6 +5,7 @@ TEST_DATA_DIR names the folder that holds sf0.001, sf0.01 and sf0.1.
 
 from __future__ import annotations
 
+import datetime
 import os
 import tempfile
 
@@ -58,6 +59,8 @@ def duck(root: str, tables) -> duckdb.DuckDBPyConnection:
 
 
 def normalize(v):
+    if isinstance(v, datetime.datetime) and v.tzinfo is not None:
+        return v.astimezone(datetime.timezone.utc).replace(tzinfo=None)
     if isinstance(v, float):
         return round(v, 9)
     if isinstance(v, (list, tuple)):
