@@ -51,12 +51,12 @@ def sheet_year() -> Column:
     return F.when(year.between(lo, hi), year)
 
 
-def align_wide(wide: DataFrame) -> DataFrame:
+def align_wide(wide: DataFrame, carry=()) -> DataFrame:
     """Map wide year-sheet rows onto the 17 common columns, by each year's layout.
 
     The layout follows the sheet's year; columns outside the layout are
     ignored and missing ones are NULL. Rows of sheets that are not a bare
-    covered year are dropped.
+    covered year are dropped. ``carry`` columns are passed through after the 17.
     """
     year = sheet_year()
     rows = wide.withColumn("file_year", year).filter(F.col("file_year").isNotNull())
@@ -69,7 +69,7 @@ def align_wide(wide: DataFrame) -> DataFrame:
             cond = F.col("file_year").between(lo, hi)
             expr = F.when(cond, value) if expr is None else expr.when(cond, value)
         cols.append(expr.cast("string").alias(out_name))
-    return rows.select(*cols)
+    return rows.select(*cols, *carry)
 
 
 def curate_grid(grid: DataFrame, mode: str = "as_written") -> DataFrame:
