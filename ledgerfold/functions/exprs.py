@@ -17,9 +17,12 @@ from pyspark.sql import functions as F
 
 from . import rules as R
 
-# Leading and trailing white space of any kind (Unicode White_Space plus the
-# ASCII separators \x1c-\x1f that Python's str.strip also removes).
-_EDGE_WS = r"(?U)^[\s\x{1c}-\x{1f}]+|[\s\x{1c}-\x{1f}]+$"
+# White space of any kind, as Python's str.strip removes it: the ASCII controls
+# \t \n \v \f \r, the separators \x1c-\x1f, space, NEL, no-break space and the
+# Unicode spaces and separators.
+EDGE_WHITESPACE = ("\t\n\x0b\x0c\r\x1c\x1d\x1e\x1f \x85\xa0\u1680"
+                   + "".join(chr(c) for c in range(0x2000, 0x200B))
+                   + "\u2028\u2029\u202f\u205f\u3000")
 _LENIENT_INT = r"^ *([+-]?[0-9]+)(?:[.][0-9]+)? *\z"
 
 
@@ -146,8 +149,8 @@ def digits_int(c: Column | str) -> Column:
 
 
 def strip_edges(c: Column | str) -> Column:
-    """Remove leading and trailing white space of any kind."""
-    return F.regexp_replace(col_(c), _EDGE_WS, "")
+    """Remove leading and trailing white space of any kind (a character-set trim, no regex)."""
+    return F.btrim(col_(c), F.lit(EDGE_WHITESPACE))
 
 
 def normalize_identifier(c: Column | str) -> Column:

@@ -152,7 +152,10 @@ def forward_fill(data: DataFrame, positions: int = R.PATIENT_COLUMNS,
     blocks = _carry_in(blocks, positions) if positions else blocks
     if per_sheet is not None:
         blocks = blocks.join(per_sheet, list(SHEET))
-    joined = data.join(blocks, list(BLOCK))
+    # The data rows must be clustered by block for the fill window anyway, so a
+    # shuffled merge join on the block key costs no extra exchange; the hint
+    # keeps Spark from broadcasting the (large) data side instead.
+    joined = data.hint("merge").join(blocks, list(BLOCK))
     if not positions:
         return joined.drop("_block")
     return joined.withColumn("cells", fill_down(joined, positions)).drop("_carry", "_block")
@@ -160,21 +163,33 @@ def forward_fill(data: DataFrame, positions: int = R.PATIENT_COLUMNS,
 
 def promote(grid: DataFrame, rows: int, fill_positions: int = 0, tokens=R.MISSING_TOKENS,
             replacements: dict[str, str] | None = None,
-            block_size: int = DEFAULT_BLOCK_SIZE) -> DataFrame:
+            block_size: int = DEFAULT_BLOCK_SIZE, sheet_pattern: str | None = None,
+            sheet_columns: dict[str, Column] | None = None) -> DataFrame:
     """Data rows of every sheet with its column names attached, as wide rows.
 
-    Output: source, sheet, row_index, cells, names. Steps, all optional but
-    the header: missing tokens become NULL, the first ``fill_positions``
-    positions are filled down within the sheet, then whole-cell
-    ``replacements`` apply. Sheets lacking a header row give no rows.
+    Output: source, sheet, row_index, cells, names, then ``sheet_columns``.
+    Steps, all optional but the header: missing tokens become NULL, the first
+    ``fill_positions`` positions are filled down within the sheet, then
+    whole-cell ``replacements`` apply. Sheets lacking a header row give no
+    rows.
+
+    ``sheet_pattern`` keeps sheets whose cleaned name matches it, and
+    ``sheet_columns`` are expressions over ``names`` and ``sheet`` computed
+    once per sheet; both act on the one-row-per-sheet header table, and
+    reach the data rows through the block join.
     """
     data = data_rows(grid, rows, block_size).select(*BLOCK, "row_index", "cells")
     if tokens:
         data = data.withColumn("cells", null_tokens("cells", tokens))
     names = sheet_header_names(grid, rows).select(*SHEET, "names")
+    if sheet_pattern:
+        names = names.filter(clean_sheet_name("sheet").rlike(sheet_pattern))
+    extra = list(sheet_columns or {})
+    if sheet_columns:
+        names = names.withColumns(sheet_columns)
     out = forward_fill(data, fill_positions, per_sheet=names)
     cells = replace_in_cells("cells", replacements) if replacements else F.col("cells")
-    return out.select(*SHEET, "row_index", cells.alias("cells"), "names")
+    return out.select(*SHEET, "row_index", cells.alias("cells"), "names", *extra)
 
 
 def to_long(wide: DataFrame) -> DataFrame:

@@ -32,9 +32,14 @@ ADDRESS_GRID = "address_sheet_rows"
 # Reusable steps over grid DataFrames --------------------------------------------------------
 
 def register_rows(grid: DataFrame, block_size: int = G.DEFAULT_BLOCK_SIZE) -> DataFrame:
-    """Wide data rows of the year sheets: missing tokens NULL, patient cells filled, ticks read 'Y'."""
-    return G.promote(G.select_sheets(grid), R.REGISTER_HEADER_ROWS, R.PATIENT_COLUMNS,
-                     R.MISSING_TOKENS, R.TICK_REPLACEMENTS, block_size)
+    """Wide data rows of the year sheets: missing tokens NULL, patient cells filled, ticks read 'Y'.
+
+    Each row also carries its sheet's ``file_year`` and ``_pos`` (see
+    ``sheet_layout``), computed once per sheet.
+    """
+    return G.promote(grid, R.REGISTER_HEADER_ROWS, R.PATIENT_COLUMNS, R.MISSING_TOKENS,
+                     R.TICK_REPLACEMENTS, block_size, sheet_pattern=R.YEAR_SHEET_PATTERN,
+                     sheet_columns=sheet_layout())
 
 
 def address_rows(grid: DataFrame) -> DataFrame:
@@ -51,24 +56,37 @@ def sheet_year() -> Column:
     return F.when(year.between(lo, hi), year)
 
 
-def align_wide(wide: DataFrame, carry=()) -> DataFrame:
-    """Map wide year-sheet rows onto the 17 common columns, by each year's layout.
+def sheet_layout() -> dict[str, Column]:
+    """Per-sheet columns: ``file_year`` and ``_pos``, the 1-based cell position of each aligned column.
 
-    The layout follows the sheet's year; columns outside the layout are
-    ignored and missing ones are NULL. Rows of sheets that are not a bare
-    covered year are dropped. ``carry`` columns are passed through after the 17.
+    The layout follows the sheet's year; a column outside the layout, or one
+    the sheet lacks, has position 0 (NULL when picked).
     """
     year = sheet_year()
-    rows = wide.withColumn("file_year", year).filter(F.col("file_year").isNotNull())
-    cols = [F.col("file_year").cast("int").alias("file_year")]
+    positions = []
     for out_name in R.ALIGNED_COLUMNS[1:]:
         expr = None
         for layout, (lo, hi) in R.LAYOUT_YEARS.items():
             src = R.ALIGN_SOURCES[layout][out_name]
-            value = G.pick("names", "cells", src) if src else F.lit(None).cast("string")
-            cond = F.col("file_year").between(lo, hi)
+            value = F.array_position("names", F.lit(src)) if src else F.lit(0)
+            cond = year.between(lo, hi)
             expr = F.when(cond, value) if expr is None else expr.when(cond, value)
-        cols.append(expr.cast("string").alias(out_name))
+        positions.append(expr.otherwise(F.lit(0)).cast("int"))
+    return {"file_year": year, "_pos": F.array(*positions)}
+
+
+def align_wide(wide: DataFrame, carry=()) -> DataFrame:
+    """Map wide year-sheet rows onto the 17 common columns, by each year's layout.
+
+    Uses the per-sheet ``file_year`` and ``_pos`` of ``register_rows``; rows
+    of sheets that are not a bare covered year are dropped. ``carry``
+    columns are passed through after the 17.
+    """
+    rows = wide.filter(F.col("file_year").isNotNull())
+    cols = [F.col("file_year").cast("int").alias("file_year")]
+    for i, out_name in enumerate(R.ALIGNED_COLUMNS[1:]):
+        pos = F.col("_pos")[i]
+        cols.append(F.when(pos > 0, F.element_at("cells", pos)).cast("string").alias(out_name))
     return rows.select(*cols, *carry)
 
 
