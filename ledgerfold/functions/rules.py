@@ -3,9 +3,8 @@
 The operators in this package are generic; everything specific to the
 skin-surgery register lives here so it can be reviewed, versioned and swapped
 without touching code. The clinical vocabulary (site and closure spellings,
-histology rules, labels) reproduces an Apache-2.0 licensed register-cleaning
-workflow, misspellings included, because downstream reports depend on the
-exact labels.
+histology rules, labels) is kept exactly as the register's reports use it,
+misspellings included, because downstream reports depend on the exact labels.
 """
 
 from __future__ import annotations
@@ -144,9 +143,9 @@ class TextRule:
     lacks: tuple[str, ...] = ()
 
 
-# Histology subtype rules as written in the register workflow. Patterns with
-# capitals are tested against lower-cased text and so never match; rule 9b
-# ('morpho') checks no marker. First match wins; no match gives NULL.
+# Histology subtype rules as the register has always applied them. Patterns with
+# capitals are tested against lower-cased text and so never match; the 'morpho'
+# rule checks no marker. First match wins; no match gives NULL.
 SUBTYPE_RULES_AS_WRITTEN = (
     TextRule("Well_differentiated-SCC", "S", has=("Well",)),
     TextRule("Moderately_differentiated-SCC", "S", has=("Mod",)),
