@@ -105,38 +105,33 @@ def data_rows(grid: DataFrame, header_rows_: int, block_size: int = DEFAULT_BLOC
         .withColumn("_block", F.floor(F.col("row_index") / F.lit(block_size)))
 
 
-def _block_summary(data: DataFrame, positions: int) -> DataFrame:
-    """Per (source, sheet, block): the last non-NULL cell of each filled position."""
-    aggs = [F.max_by(F.col("cells")[p], F.when(F.col("cells")[p].isNotNull(), F.col("row_index")))
-            .alias(f"_last{p}") for p in range(positions)]
-    return data.groupBy(*BLOCK).agg(*aggs) if positions else data.select(*BLOCK).distinct()
+def _in_block_fill(data: DataFrame, positions: int) -> DataFrame:
+    """Each row with ``_f<p>``: the last non-NULL cell at position p up to it within its block.
 
+    One exchange on (source, sheet, block) and one sort serve this window and
+    everything after it.
+    """
+    upto = Window.partitionBy(*BLOCK).orderBy("row_index") \
+        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    cells = F.col("cells")
+    return data.select(*BLOCK, "row_index", "cells",
+                       *[F.last(cells[p], ignorenulls=True).over(upto).alias(f"_f{p}") for p in range(positions)])
 
-def _carry_in(summary: DataFrame, positions: int) -> DataFrame:
+
+def _carry_in(filled: DataFrame, positions: int) -> DataFrame:
     """Per block: the nearest non-NULL value of each position in an earlier block of its sheet.
 
-    The window runs over block summaries (rows / block_size of them), not over rows.
+    A block's own last values are its last row's in-block fill (an aggregate
+    over data already clustered and sorted by block, so no new exchange); the
+    carry is a window over these block summaries (rows / block_size of them).
     """
+    summary = filled.groupBy(*BLOCK).agg(
+        *[F.max_by(f"_f{p}", "row_index").alias(f"_last{p}") for p in range(positions)])
     before = Window.partitionBy(*SHEET).orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
     carried = [F.last(f"_last{p}", ignorenulls=True).over(before) for p in range(positions)]
     return summary.select(*BLOCK, F.array(*carried).alias("_carry"))
 
 
-def fill_down(data: DataFrame, positions: int) -> Column:
-    """Cells with the first ``positions`` positions filled from above within the sheet.
-
-    Needs ``_carry`` on each row; the window is over (source, sheet, block).
-    """
-    upto = Window.partitionBy(*BLOCK).orderBy("row_index") \
-        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    cells = F.col("cells")
-    filled = [F.coalesce(F.last(cells[p], ignorenulls=True).over(upto), F.col("_carry")[p])
-              for p in range(positions)]
-    rest = F.slice(cells, positions + 1, F.greatest(F.size(cells) - positions, F.lit(0)))
-    head = F.slice(F.array(*filled), 1, F.least(F.size(cells), F.lit(positions)))
-    return F.concat(head, rest)
-
-
 def forward_fill(data: DataFrame, positions: int = R.PATIENT_COLUMNS,
                  per_sheet: DataFrame | None = None) -> DataFrame:
     """Fill NULLs in the first ``positions`` cells from the nearest non-NULL above.
@@ -147,18 +142,28 @@ def forward_fill(data: DataFrame, positions: int = R.PATIENT_COLUMNS,
     stay. ``per_sheet`` (keyed by source, sheet) is attached to every row
     through the same block join. Rows of sheets missing from ``per_sheet``
     are dropped.
+
+    Data rows are shuffled once, on (source, sheet, block), whose groups hold
+    at most one block of rows; the block summaries, the carry window and the
+    per-sheet table are small and join back on the same key.
     """
-    blocks = _block_summary(data, positions)
-    blocks = _carry_in(blocks, positions) if positions else blocks
+    if positions:
+        filled = _in_block_fill(data, positions)
+        blocks = _carry_in(filled, positions)
+    else:
+        filled = data
+        blocks = data.select(*BLOCK).distinct()
     if per_sheet is not None:
         blocks = blocks.join(per_sheet, list(SHEET))
-    # The data rows must be clustered by block for the fill window anyway, so a
-    # shuffled merge join on the block key costs no extra exchange; the hint
-    # keeps Spark from broadcasting the (large) data side instead.
-    joined = data.hint("merge").join(blocks, list(BLOCK))
+    joined = filled.join(blocks, list(BLOCK))
     if not positions:
         return joined.drop("_block")
-    return joined.withColumn("cells", fill_down(joined, positions)).drop("_carry", "_block")
+    cells = F.col("cells")
+    head = F.slice(F.array(*[F.coalesce(F.col(f"_f{p}"), F.col("_carry")[p]) for p in range(positions)]),
+                   1, F.least(F.size(cells), F.lit(positions)))
+    rest = F.slice(cells, positions + 1, F.greatest(F.size(cells) - positions, F.lit(0)))
+    return joined.withColumn("cells", F.concat(head, rest)) \
+        .drop("_carry", "_block", *[f"_f{p}" for p in range(positions)])
 
 
 def promote(grid: DataFrame, rows: int, fill_positions: int = 0, tokens=R.MISSING_TOKENS,
