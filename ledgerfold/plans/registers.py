@@ -72,7 +72,30 @@ def sheet_layout() -> dict[str, Column]:
             cond = year.between(lo, hi)
             expr = F.when(cond, value) if expr is None else expr.when(cond, value)
         positions.append(expr.otherwise(F.lit(0)).cast("int"))
-    return {"file_year": year, "_pos": F.array(*positions)}
+    own = None
+    for layout, (lo, hi) in R.LAYOUT_YEARS.items():
+        cols = R.LAYOUT_COLUMNS[layout]
+        value = F.array(*[F.array_position("names", F.lit(c)).cast("int") for c in cols])
+        cond = year.between(lo, hi)
+        own = F.when(cond, value) if own is None else own.when(cond, value)
+    return {"file_year": year, "_pos": F.array(*positions), "_layout_pos": own}
+
+
+def layout_tables(wide: DataFrame) -> dict[str, DataFrame]:
+    """Per yearly layout, the year-sheet rows as a table of that layout's columns plus ``file_year``.
+
+    These are the per-year tables a register extract publishes (one set of
+    columns per layout); columns a sheet lacks are NULL.
+    """
+    out = {}
+    for layout, (lo, hi) in R.LAYOUT_YEARS.items():
+        rows = wide.filter(F.col("file_year").between(lo, hi))
+        cols = []
+        for i, name in enumerate(R.LAYOUT_COLUMNS[layout]):
+            pos = F.col("_layout_pos")[i]
+            cols.append(F.when(pos > 0, F.element_at("cells", pos)).alias(name))
+        out[layout] = rows.select(*cols, F.col("file_year").cast("string").alias("file_year"))
+    return out
 
 
 def align_wide(wide: DataFrame, carry=()) -> DataFrame:
