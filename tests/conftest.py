@@ -5,17 +5,13 @@ TEST_DATA_DIR names the folder that holds sf0.001, sf0.01 and sf0.1.
 
 from __future__ import annotations
 
-import datetime
 import os
 import tempfile
 
-import duckdb
 import pytest
 from pyspark.sql import SparkSession
 
-
-def data_root() -> str:
-    return os.environ["TEST_DATA_DIR"]
+from support import data_root
 
 
 @pytest.fixture(scope="session")
@@ -49,29 +45,3 @@ def scratch(tmp_path) -> str:
     return str(tmp_path)
 
 
-def duck(root: str, tables) -> duckdb.DuckDBPyConnection:
-    """A DuckDB connection with the named Parquet tables of ``root`` as views."""
-    con = duckdb.connect()
-    con.execute("SET TimeZone = 'UTC'")
-    for t in tables:
-        con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{root}/{t}.parquet')")
-    return con
-
-
-def normalize(v):
-    if isinstance(v, datetime.datetime) and v.tzinfo is not None:
-        return v.astimezone(datetime.timezone.utc).replace(tzinfo=None)
-    if isinstance(v, float):
-        return round(v, 9)
-    if isinstance(v, (list, tuple)):
-        return tuple(normalize(x) for x in v)
-    return v
-
-
-def as_bag(rows) -> list:
-    out = [tuple(normalize(v) for v in r) for r in rows]
-    return sorted(out, key=repr)
-
-
-def spark_bag(df) -> list:
-    return as_bag(df.collect())

@@ -9,7 +9,7 @@ from collections import defaultdict
 
 import pytest
 
-from conftest import as_bag, data_root, duck, spark_bag
+from support import as_bag, data_root, duck, spark_bag
 from ledgerfold.plans import analytics
 from ledgerfold.plans.analytics_sql import ANALYTICS_SQL
 from ledgerfold.plans.curate import curate_register

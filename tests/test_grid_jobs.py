@@ -6,7 +6,7 @@ import os
 
 import pytest
 
-from conftest import as_bag, data_root, duck, spark_bag
+from support import as_bag, data_root, duck, spark_bag
 from ledgerfold.plans import registers
 from ledgerfold.plans.registers_sql import GRID_SQL
 

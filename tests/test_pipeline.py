@@ -6,7 +6,7 @@ import os
 
 from pyspark.sql import functions as F
 
-from conftest import spark_bag
+from support import spark_bag
 from ledgerfold.plans import registers
 from ledgerfold.plans.curate import curate_register
 from ledgerfold.plans.pipeline import register_views, run_register_pipeline

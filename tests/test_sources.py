@@ -8,7 +8,7 @@ import zipfile
 
 from pyspark.sql import functions as F
 
-from conftest import as_bag, spark_bag
+from support import as_bag, spark_bag
 from ledgerfold.plans import files as FL
 from ledgerfold.plans import registers, workbooks
 from ledgerfold.plans.reports import combine_recent_years

@@ -10,7 +10,7 @@ import os
 
 import pytest
 
-from conftest import as_bag, data_root, duck, spark_bag
+from support import as_bag, data_root, duck, spark_bag
 from ledgerfold.plans import curate, reports, values
 from ledgerfold.plans.reference_sql import ORACLE_SQL
 
