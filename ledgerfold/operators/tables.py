@@ -116,3 +116,14 @@ def replace_cells(df: DataFrame, mapping: dict[str, str], cols=None) -> DataFram
 def preview(df: DataFrame, n: int = 300, order_by=None) -> DataFrame:
     """At most ``n`` rows of ``df``; ``order_by`` makes the choice stable."""
     return (df.orderBy(*order_by) if order_by else df).limit(n)
+
+
+def broadcast_if_small(df: DataFrame, max_rows: int) -> DataFrame:
+    """``df`` hinted for broadcast when it has at most ``max_rows`` rows, else for a sort-merge join.
+
+    The count reads at most ``max_rows + 1`` rows of a catalogue-sized
+    table. Beyond the bound the join shuffles both sides, and adaptive
+    execution splits a skewed key across tasks.
+    """
+    small = df.limit(max_rows + 1).count() <= max_rows
+    return F.broadcast(df) if small else df.hint("merge")

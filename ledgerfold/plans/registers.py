@@ -15,7 +15,7 @@ rows, however large one practice's sheet grows.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..functions import exprs as X
@@ -28,6 +28,9 @@ from .curate import curate
 REGISTER_GRID = "sheet_rows"
 ADDRESS_GRID = "address_sheet_rows"
 
+# A per-source snapshot catalogue up to this many rows is broadcast to the grid scan.
+CATALOGUE_BROADCAST_ROWS = 100_000
+
 
 # Reusable steps over grid DataFrames --------------------------------------------------------
 
@@ -134,6 +137,62 @@ def latest_snapshots(grid: DataFrame) -> DataFrame:
     return grid.join(newest.select(*G.SHEET), list(G.SHEET), "left_semi").select(*grid.columns)
 
 
+def _without_trailing_nulls(cells: Column) -> Column:
+    """The cells up to the last non-NULL one, so a wider sheet does not make rows differ."""
+    last = F.aggregate(cells, F.struct(F.lit(0).alias("i"), F.lit(0).alias("last")),
+                       lambda acc, x: F.struct((acc["i"] + 1).alias("i"),
+                                               F.when(x.isNotNull(), acc["i"] + 1)
+                                               .otherwise(acc["last"]).alias("last")))
+    return F.slice(cells, 1, last["last"])
+
+
+def snapshot_changes(grid: DataFrame) -> DataFrame:
+    """Grid rows a snapshot adds, drops or edits relative to the previous snapshot of its workbook.
+
+    A workbook is a practice and a file name; its snapshots (sources) are
+    ordered by ``modified_at``, then source. Rows pair up by exact sheet name
+    and ``row_index``; trailing blank cells do not count as an edit. The first
+    snapshot of a workbook has nothing to compare with and yields no rows.
+
+    Plan shape: the snapshot order is a window over a one-row-per-source
+    catalogue, broadcast to the grid scan when its size allows. In one scan,
+    every grid row is emitted twice, as the newer side of its own snapshot's
+    comparison and as the older side of the next one's, and one hash
+    aggregate on (pair, sheet, row_index) lines the two up. Exact copies
+    collapse in the map-side partial aggregate, so no group holds more than
+    the two sides of one row position, however large a sheet.
+    """
+    practice = F.regexp_extract("source", r"/registers/([^/]*)", 1)
+    file_name = F.regexp_extract("source", r"([^/]*)\z", 1)
+    catalogue = grid.groupBy("source").agg(F.max("modified_at").alias("modified_at")) \
+        .select("source", practice.alias("practice"), file_name.alias("file_name"), "modified_at")
+    order = Window.partitionBy("practice", "file_name").orderBy("modified_at", "source")
+    catalogue = catalogue.select("source", "practice", "file_name",
+                                 F.lag("source").over(order).alias("_previous"),
+                                 F.lead("source").over(order).alias("_next"))
+    rows = grid.select("source", "sheet", "row_index", "cells") \
+        .join(T.broadcast_if_small(catalogue, CATALOGUE_BROADCAST_ROWS), "source")
+    roles = F.array(
+        F.struct(F.col("_previous").alias("previous_source"), F.col("source").alias("source"),
+                 F.lit(1).alias("side")),
+        F.struct(F.col("source").alias("previous_source"), F.col("_next").alias("source"),
+                 F.lit(0).alias("side")))
+    tagged = rows.select("practice", "file_name", "sheet", "row_index", "cells", F.explode(F.filter(
+        roles, lambda r: r["previous_source"].isNotNull() & r["source"].isNotNull())).alias("_role"))
+    paired = tagged.groupBy("practice", "file_name", F.col("_role.previous_source").alias("previous_source"),
+                           F.col("_role.source").alias("source"), "sheet", "row_index") \
+        .agg(F.max("_role.side").alias("_in_new"), F.min("_role.side").alias("_only_new"),
+             F.first(F.when(F.col("_role.side") == 0, F.col("cells")), ignorenulls=True).alias("previous_cells"),
+             F.first(F.when(F.col("_role.side") == 1, F.col("cells")), ignorenulls=True).alias("cells"))
+    change = F.when(F.col("_only_new") == 1, F.lit("added")) \
+        .when(F.col("_in_new") == 0, F.lit("dropped")) \
+        .when(~_without_trailing_nulls(F.col("previous_cells"))
+              .eqNullSafe(_without_trailing_nulls(F.col("cells"))), F.lit("edited"))
+    return paired.select("practice", "file_name", "sheet", "row_index", "previous_source", "source",
+                         change.alias("change"), "previous_cells", "cells") \
+        .filter(F.col("change").isNotNull())
+
+
 def address_conflicts(wide: DataFrame) -> DataFrame:
     """Patient ids listed under two or more distinct names, compared lower-cased and edge-trimmed.
 
@@ -248,6 +307,10 @@ def latest_snapshot_sheets(spark: SparkSession, root: str) -> DataFrame:
     return latest_snapshots(_grid(spark, root))
 
 
+def snapshot_row_changes(spark: SparkSession, root: str) -> DataFrame:
+    return snapshot_changes(_grid(spark, root))
+
+
 def register_end_to_end(spark: SparkSession, root: str) -> DataFrame:
     return curate_grid(_grid(spark, root))
 

@@ -180,6 +180,37 @@ SELECT g.source, g.modified_at, g.sheet_index, g.sheet, g.row_index, g.cells
 FROM sheet_rows g JOIN ranked r ON g.source = r.source AND g.sheet = r.sheet AND r.rk = 1
 """
 
+SNAPSHOT_ROW_CHANGES = """
+WITH cat AS (
+  SELECT source, max(modified_at) AS t,
+         regexp_extract(source, '/registers/([^/]*)', 1) AS practice,
+         regexp_extract(source, '([^/]*)$', 1) AS file_name
+  FROM sheet_rows GROUP BY source),
+ord AS (
+  SELECT *, lag(source) OVER (PARTITION BY practice, file_name ORDER BY t, source COLLATE "C") AS prev
+  FROM cat),
+r AS (SELECT DISTINCT source, sheet, row_index, cells FROM sheet_rows),
+n AS (SELECT o.practice, o.file_name, o.prev AS previous_source, r.source, r.sheet, r.row_index, r.cells
+      FROM r JOIN ord o ON r.source = o.source WHERE o.prev IS NOT NULL),
+p AS (SELECT o.practice, o.file_name, o.prev AS previous_source, o.source, r.sheet, r.row_index, r.cells
+      FROM ord o JOIN r ON r.source = o.prev),
+j AS (
+  SELECT coalesce(n.practice, p.practice) AS practice, coalesce(n.file_name, p.file_name) AS file_name,
+         coalesce(n.sheet, p.sheet) AS sheet, coalesce(n.row_index, p.row_index) AS row_index,
+         coalesce(n.previous_source, p.previous_source) AS previous_source,
+         coalesce(n.source, p.source) AS source,
+         CASE WHEN p.row_index IS NULL THEN 'added' WHEN n.row_index IS NULL THEN 'dropped' ELSE 'edited' END
+           AS change,
+         p.cells AS previous_cells, n.cells AS cells
+  FROM n FULL JOIN p ON n.source = p.source AND n.sheet = p.sheet AND n.row_index = p.row_index)
+SELECT * FROM j
+WHERE change <> 'edited'
+   OR previous_cells[1:coalesce(list_max(list_filter(range(1, len(previous_cells) + 1),
+                                                     lambda i: previous_cells[i] IS NOT NULL)), 0)]
+      IS DISTINCT FROM
+      cells[1:coalesce(list_max(list_filter(range(1, len(cells) + 1), lambda i: cells[i] IS NOT NULL)), 0)]
+"""
+
 ADDRESS_ID_CONFLICTS = f"""
 WITH wide AS (
   SELECT source, sheet, row_index,
@@ -234,6 +265,7 @@ GRID_SQL = {
     "sheet_schema_report": SHEET_SCHEMA_REPORT,
     "layout_drift_report": LAYOUT_DRIFT_REPORT,
     "latest_snapshot_sheets": LATEST_SNAPSHOT_SHEETS,
+    "snapshot_row_changes": SNAPSHOT_ROW_CHANGES,
     "address_id_conflicts": ADDRESS_ID_CONFLICTS,
     "register_end_to_end": REGISTER_END_TO_END,
 }

@@ -27,3 +27,71 @@ def test_grid_job_matches_reference_sql(spark, name, root):
     got = spark_bag(df)
     assert len(got) == len(expected)
     assert got == expected
+
+
+def _diff_by_hand(rows):
+    """Snapshot row changes computed directly: a plain-Python statement of what the job returns."""
+    snaps = {}
+    for source, modified_at, _, sheet, row_index, cells in rows:
+        practice = source.split("/registers/")[1].split("/")[0]
+        snaps.setdefault((practice, source.rsplit("/", 1)[1]), {}).setdefault((modified_at, source), {})[
+            (sheet, row_index)] = cells
+
+    def trimmed(cells):
+        cells = list(cells)
+        while cells and cells[-1] is None:
+            cells.pop()
+        return cells
+
+    out = []
+    for (practice, file_name), by_snap in snaps.items():
+        order = sorted(by_snap)
+        for (_t0, prev), (_t1, cur) in zip(order, order[1:]):
+            old = next(v for k, v in by_snap.items() if k[1] == prev)
+            new = next(v for k, v in by_snap.items() if k[1] == cur)
+            for key in set(old) | set(new):
+                if key not in old:
+                    change = "added"
+                elif key not in new:
+                    change = "dropped"
+                elif trimmed(old[key]) != trimmed(new[key]):
+                    change = "edited"
+                else:
+                    continue
+                out.append((practice, file_name, key[0], key[1], prev, cur, change,
+                            old.get(key), new.get(key)))
+    return out
+
+
+def test_snapshot_changes_match_a_direct_diff(spark):
+    import datetime
+    t = [datetime.datetime(2024, m, 1) for m in (1, 2, 3)]
+    a1, a2, a3 = (f"/registers/north/2024-0{m}-01/surgical_register.xlsx" for m in (1, 2, 3))
+    b1, b2 = "/registers/south/x/surgical_register.xlsx", "/registers/south/y/surgical_register.xlsx"
+    # Made-up grid rows: edits, drops, additions, a sheet that appears late and one that
+    # disappears, trailing blank cells, exact copies, and two snapshots with equal times.
+    rows = [
+        (a1, t[0], 0, "2023", 0, ["Name", "Age"]),
+        (a1, t[0], 0, "2023", 2, ["ann", "40"]),
+        (a1, t[0], 0, "2023", 2, ["ann", "40"]),
+        (a1, t[0], 0, "2023", 3, ["bob", None]),
+        (a1, t[0], 1, "Old", 0, ["x"]),
+        (a2, t[1], 0, "2023", 0, ["Name", "Age", None]),
+        (a2, t[1], 0, "2023", 2, ["ann", "41"]),
+        (a2, t[1], 0, "2023", 4, ["cat", "7"]),
+        (a2, t[1], 1, "2024", 0, ["Name"]),
+        (a3, t[2], 0, "2023", 0, ["Name", "Age"]),
+        (a3, t[2], 0, "2023", 2, ["ann", "41"]),
+        (a3, t[2], 0, "2023", 4, [None, "7"]),
+        (a3, t[2], 1, "2024", 0, ["Name"]),
+        (b1, t[0], 0, "2023", 1, ["same"]),
+        (b2, t[0], 0, "2023", 1, ["same", None]),
+        (b2, t[0], 0, "2023", 5, [None]),
+    ]
+    grid = spark.createDataFrame(rows, "source string, modified_at timestamp, sheet_index int, sheet string, "
+                                       "row_index bigint, cells array<string>")
+    got = as_bag(registers.snapshot_changes(grid).collect())
+    expected = as_bag(_diff_by_hand(rows))
+    assert got == expected
+    changes = sorted(r[6] for r in got)
+    assert changes.count("edited") == 2 and changes.count("dropped") == 2 and "added" in changes
