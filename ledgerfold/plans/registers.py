@@ -146,7 +146,7 @@ def _without_trailing_nulls(cells: Column) -> Column:
     return F.slice(cells, 1, last["last"])
 
 
-def snapshot_changes(grid: DataFrame) -> DataFrame:
+def snapshot_changes(grid: DataFrame, catalogue_rows: int = CATALOGUE_BROADCAST_ROWS) -> DataFrame:
     """Grid rows a snapshot adds, drops or edits relative to the previous snapshot of its workbook.
 
     A workbook is a practice and a file name; its snapshots (sources) are
@@ -155,12 +155,13 @@ def snapshot_changes(grid: DataFrame) -> DataFrame:
     snapshot of a workbook has nothing to compare with and yields no rows.
 
     Plan shape: the snapshot order is a window over a one-row-per-source
-    catalogue, broadcast to the grid scan when its size allows. In one scan,
-    every grid row is emitted twice, as the newer side of its own snapshot's
-    comparison and as the older side of the next one's, and one hash
-    aggregate on (pair, sheet, row_index) lines the two up. Exact copies
-    collapse in the map-side partial aggregate, so no group holds more than
-    the two sides of one row position, however large a sheet.
+    catalogue, broadcast to the grid scan when it has at most ``catalogue_rows``
+    rows and sort-merge joined otherwise. In one scan, every grid row is
+    emitted twice, as the newer side of its own snapshot's comparison and as
+    the older side of the next one's, and one grouped aggregate on (pair,
+    sheet, row_index) lines the two up. Exact copies collapse in the map-side
+    partial aggregate, so no group holds more than the two sides of one row
+    position, however large a sheet.
     """
     practice = F.regexp_extract("source", r"/registers/([^/]*)", 1)
     file_name = F.regexp_extract("source", r"([^/]*)\z", 1)
@@ -171,7 +172,7 @@ def snapshot_changes(grid: DataFrame) -> DataFrame:
                                  F.lag("source").over(order).alias("_previous"),
                                  F.lead("source").over(order).alias("_next"))
     rows = grid.select("source", "sheet", "row_index", "cells") \
-        .join(T.broadcast_if_small(catalogue, CATALOGUE_BROADCAST_ROWS), "source")
+        .join(T.broadcast_if_small(catalogue, catalogue_rows), "source")
     roles = F.array(
         F.struct(F.col("_previous").alias("previous_source"), F.col("source").alias("source"),
                  F.lit(1).alias("side")),

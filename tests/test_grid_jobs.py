@@ -63,7 +63,8 @@ def _diff_by_hand(rows):
     return out
 
 
-def test_snapshot_changes_match_a_direct_diff(spark):
+@pytest.mark.parametrize("catalogue_rows", [100_000, 0], ids=["broadcast", "sort-merge"])
+def test_snapshot_changes_match_a_direct_diff(spark, catalogue_rows):
     import datetime
     t = [datetime.datetime(2024, m, 1) for m in (1, 2, 3)]
     a1, a2, a3 = (f"/registers/north/2024-0{m}-01/surgical_register.xlsx" for m in (1, 2, 3))
@@ -90,7 +91,7 @@ def test_snapshot_changes_match_a_direct_diff(spark):
     ]
     grid = spark.createDataFrame(rows, "source string, modified_at timestamp, sheet_index int, sheet string, "
                                        "row_index bigint, cells array<string>")
-    got = as_bag(registers.snapshot_changes(grid).collect())
+    got = as_bag(registers.snapshot_changes(grid, catalogue_rows).collect())
     expected = as_bag(_diff_by_hand(rows))
     assert got == expected
     changes = sorted(r[6] for r in got)
