@@ -72,9 +72,8 @@ def test_base_counts_equal_a_plain_count():
 
 
 def test_lines_are_cleaned_before_documents_are_judged(spark):
-    sentence = "Here a sentence number {} tells of something that nobody has told before."
-    prose = "\n".join(sentence.format(i) for i in range(6))
-    menu = "\n".join(f"Home | Page {i} | Contact" for i in range(30))
+    prose = "\n".join(" ".join(f"word{i}x{k}" for k in range(12)) + "." for i in range(6))
+    menu = "\n".join(f"Home{i} | Page{i} | Contact{i}" for i in range(30))
     df = spark.createDataFrame([(1, prose + "\nHome | News | About\nAll rights reserved."), (2, prose + "\n" + menu), (3, "WIN!! NOW!! " * 40 + "."), (4, None), (5, "")],
                                "kept int, text string")
     got = {r.row.kept: r for r in text_rules.apply_rules(df).collect()}
@@ -104,10 +103,10 @@ def benchmark_case():
     words = lambda n: " ".join(rng.choices(["Ab", "cd", "éf", "gh", "ij", "kl9"], k=n))
     items = [(i, words(n)) for i, n in enumerate([4, 5, 6, 7, 9, 11, 12, 13, 14, 20, 30, 30])] + [(50, None), (51, "--"), (52, ""), (9, words(6))]
     docs = [(i, words(rng.randint(0, 90))) for i in range(60)]
-    for i in range(60, 110):
+    for i in range(60, 130):
         item = rng.choice([t for _, t in items if t]).split()
         at = rng.randrange(len(item))
-        docs.append((i, f"{words(rng.randint(0, 30))}; {', '.join(item[at // 2:]).upper()}! {words(rng.randint(0, 30))}"))
+        docs.append((i, f"{words(rng.randint(0, 30))}; {re.sub('[a-z]', lambda m: m[0].upper(), ', '.join(item[at // 2:]))}! {words(rng.randint(0, 30))}"))
     return docs + [(200, None), (201, ""), (202, ". "), (docs[70]), (None, docs[75][1])], items
 
 
