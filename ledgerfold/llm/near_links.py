@@ -27,19 +27,24 @@ def link_near(nodes: DataFrame, own_keys: Callable[[Column], Column], max_bits:
     """
     near = F.bit_count(F.col("sim").bitwiseXOR(F.col("other_sim"))) <= max_bits
     own = nodes.select("node", "sim", F.explode(own_keys(F.col("sim"))).alias("key"))
-    leaders = stored(own.groupBy("key").agg(F.min(F.struct("node", "sim")).alias("lead"), F.count("*").alias("n"))
-                     .filter("n > 1").select("key", F.col("lead.node").alias("other"), F.col("lead.sim").alias("other_sim")), "leaders")
-    pairs = own.join(leaders, "key").filter((F.col("node") != F.col("other")) & near)
+    leaders = (own.groupBy("key").agg(F.min(F.struct("node", "sim")).alias("lead"), F.count("*").alias("n"))
+               .filter("n > 1").select("key", F.col("lead.node").alias("other"), F.col("lead.sim").alias("other_sim")))
+    shared = stored(own.join(stored(leaders, "leaders"), "key"), "shared")
+    pairs = shared.filter((F.col("node") != F.col("other")) & near)
     stars = stored(verify(stored(pairs.select(F.col("node").alias("a"), F.col("other").alias("b")).distinct(), "pairs")), "stars")
-    crowds = connected_groups(stars)
-    known = stored(nodes.alias("n").join(crowds.alias("c"), F.col("n.node") == F.col("c.node"), "left")
-                   .select("n.node", "sim", F.coalesce("root", "n.node").alias("crowd")), "crowds")
-    own = known.select("crowd", "node", "sim", F.explode(own_keys(F.col("sim"))).alias("key"))
-    other = own.select("key", F.col("crowd").alias("other_crowd"), F.col("node").alias("other"), F.col("sim").alias("other_sim"))
+    crowds = connected_groups(stars).withColumnRenamed("node", "member")
+
+    def in_crowds(rows: DataFrame) -> DataFrame:
+        return rows.join(crowds, F.col("node") == F.col("member"), "left").select("node", "sim", F.coalesce("root", "node").alias("crowd"), *rows.columns[2:])
+
     if probe_keys:
-        probe, apart = known.select("crowd", "node", "sim", F.explode(probe_keys(F.col("sim"))).alias("key")), F.col("crowd") != F.col("other_crowd")
-    else:
-        probe, apart = own, F.col("crowd") < F.col("other_crowd")
-    pairs = probe.join(other, (probe.key == other.key) & apart & near).select(F.col("node").alias("a"), F.col("other").alias("b"))
+        known = stored(in_crowds(nodes.select("node", "sim")), "crowds")
+        own = known.select("*", F.explode(own_keys(F.col("sim"))).alias("key"))
+        probe, apart = known.select("*", F.explode(probe_keys(F.col("sim"))).alias("key")), F.col("crowd") != F.col("other_crowd")
+    else:  # buckets with one member have no pairs
+        own = probe = stored(in_crowds(shared.select("node", "sim", "key")), "crowds")
+        apart = F.col("crowd") < F.col("other_crowd")
+    other = own.select(F.col("key").alias("other_key"), F.col("crowd").alias("other_crowd"), F.col("node").alias("other"), F.col("sim").alias("other_sim"))
+    pairs = probe.join(other, (F.col("key") == F.col("other_key")) & apart & near).select(F.col("node").alias("a"), F.col("other").alias("b"))
     links = verify(stored(pairs.distinct(), "pairs"))
     return connected_groups(stored(links.union(stars), "links"))
