@@ -28,9 +28,11 @@ def link_near(nodes: DataFrame, own_keys: Callable[[Column], Column], max_bits:
     near = F.bit_count(F.col("sim").bitwiseXOR(F.col("other_sim"))) <= max_bits
     own = nodes.select("node", "sim", F.explode(own_keys(F.col("sim"))).alias("key"))
     leaders = (own.groupBy("key").agg(F.min(F.struct("node", "sim")).alias("lead"), F.count("*").alias("n"))
-               .filter("n > 1").select("key", F.col("lead.node").alias("other"), F.col("lead.sim").alias("other_sim")))
-    shared = stored(own.join(stored(leaders, "leaders"), "key"), "shared")
-    pairs = shared.filter((F.col("node") != F.col("other")) & near)
+               .filter("n > 1").select("key", F.col("lead.node").alias("other"), F.col("lead.sim").alias("other_sim"), "n"))
+    beside = (F.col("node") != F.col("other")) & near
+    # Of a bucket of two, its only pair is all that is needed.
+    shared = stored(own.join(stored(leaders, "leaders"), "key").filter(beside | (F.col("n") > 2 if not probe_keys else F.lit(False))), "shared")
+    pairs = shared.filter(beside)
     stars = stored(verify(stored(pairs.select(F.col("node").alias("a"), F.col("other").alias("b")).distinct(), "pairs")), "stars")
     crowds = connected_groups(stars).withColumnRenamed("node", "member")
 
@@ -41,8 +43,8 @@ def link_near(nodes: DataFrame, own_keys: Callable[[Column], Column], max_bits:
         known = stored(in_crowds(nodes.select("node", "sim")), "crowds")
         own = known.select("*", F.explode(own_keys(F.col("sim"))).alias("key"))
         probe, apart = known.select("*", F.explode(probe_keys(F.col("sim"))).alias("key")), F.col("crowd") != F.col("other_crowd")
-    else:  # buckets with one member have no pairs
-        own = probe = stored(in_crowds(shared.select("node", "sim", "key")), "crowds")
+    else:
+        own = probe = stored(in_crowds(shared.filter("n > 2").select("node", "sim", "key")), "crowds")
         apart = F.col("crowd") < F.col("other_crowd")
     other = own.select(F.col("key").alias("other_key"), F.col("crowd").alias("other_crowd"), F.col("node").alias("other"), F.col("sim").alias("other_sim"))
     pairs = probe.join(other, (F.col("key") == F.col("other_key")) & apart & near).select(F.col("node").alias("a"), F.col("other").alias("b"))
