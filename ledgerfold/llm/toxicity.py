@@ -11,6 +11,8 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame, functions as F
 
+from .storage import stored
+
 WORD = re.compile(r"\w+")
 VOCABULARY = 4000
 CLEAR = 2.0  # standard errors by which a word must be more frequent in toxic texts
@@ -62,7 +64,7 @@ def train(docs: DataFrame, labels: DataFrame, learn: Column, label: str = "toxic
     Both samples are picked by a hash of the ids that ``learn`` admits. Only the label 1
     is used as such; the share of toxic texts, ``prior``, is that among the admitted labels unless given.
     Executors count the sample's words and keep the ``VOCABULARY`` that set toxic texts
-    apart most clearly; the driver holds only their numbers for each sampled text.
+    apart most clearly. The sample is stored, so that the corpus is read once; the driver holds only their numbers for each sampled text.
     """
     known = labels.filter(learn).select(doc_id, F.col(label).cast("int").alias("toxic")).filter("toxic in (0, 1)")
     if prior is None:
@@ -77,13 +79,13 @@ def train(docs: DataFrame, labels: DataFrame, learn: Column, label: str = "toxic
         for texts in batches:
             yield pd.Series([sorted(word_set(t)) for t in texts])
 
-    sample = docs.select(doc_id, F.col(text).alias("text")).join(F.broadcast(chosen), doc_id).select("positive", words("text").alias("words"))
+    sample = stored(docs.select(doc_id, F.col(text).alias("text")).join(F.broadcast(chosen), doc_id).select("positive", "text"), "sample")
     sizes = {r.positive: r.n for r in sample.groupBy("positive").agg(F.count("*").alias("n")).collect()}
     n_pos, n_other = sizes.get(True, 0), sizes.get(False, 0)
     if not n_pos or not n_other:
         return Model({}, -1.0)
     share = lambda condition, n: (F.count_if(condition) + 0.5) / (n + 1)
-    counts = sample.select("positive", F.explode("words").alias("word")).groupBy("word").agg(
+    counts = sample.select("positive", F.explode(words("text")).alias("word")).groupBy("word").agg(
         F.count_if("positive").alias("n"), share(F.col("positive"), n_pos).alias("p"), share(~F.col("positive"), n_other).alias("u"))
     clear = (F.col("p") - F.col("u")) / F.sqrt(F.col("p") * (1 - F.col("p")) / n_pos + F.col("u") * (1 - F.col("u")) / n_other)
     vocabulary = [r.word for r in counts.filter((F.col("n") > 1) & (clear > CLEAR)).orderBy(clear.desc(), "word").limit(VOCABULARY).select("word").collect()]
@@ -91,10 +93,10 @@ def train(docs: DataFrame, labels: DataFrame, learn: Column, label: str = "toxic
 
     @F.pandas_udf("array<int>")
     def numbers(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        for lists in batches:
-            yield pd.Series([sorted(place[w] for w in ws if w in place) for ws in lists])
+        for texts in batches:
+            yield pd.Series([sorted(place[w] for w in place.keys() & word_set(t)) for t in texts])
 
-    rows = sample.select("positive", numbers("words").alias("f")).toPandas()
+    rows = sample.select("positive", numbers("text").alias("f")).toPandas()
     order = sorted(range(len(rows)), key=lambda i: (rows.positive[i], list(rows.f[i])))
     weights, bias = fit([np.asarray(rows.f[i], dtype=np.int64) for i in order], rows.positive.to_numpy(dtype=bool)[order], len(vocabulary), prior)
     return Model(dict(zip(vocabulary, weights.tolist())), bias)
