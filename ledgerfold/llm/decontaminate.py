@@ -6,9 +6,12 @@ from pyspark.sql import Column, DataFrame, functions as F
 
 from ledgerfold.operators.tables import broadcast_if_small
 
+from .storage import stored
+
 SEPARATORS = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 BROADCAST_ROWS = 2_000_000  # of the benchmark's n-grams, about 300 bytes each
+BROADCAST_IDS = 500_000  # of documents to remove
 
 
 def words(text: Column | str) -> Column:
@@ -127,7 +130,8 @@ def decontaminate(docs: DataFrame, items: DataFrame, doc_id: str = "doc_id", tex
     rows = docs.select(F.struct("*").alias("row"), F.col(doc_id).alias("id"), F.xxhash64(text).alias("text_hash"), F.col(text).alias("body"))
     same = rows.id.eqNullSafe(F.col("hit_id")) & (rows.text_hash == F.col("hit_hash"))
     if remove == "documents":
-        bad = hits.filter(contaminated(words_hit(F.col("spans")), F.col("n_words"), share))
+        bad = hits.filter(contaminated(words_hit(F.col("spans")), F.col("n_words"), share)).select("hit_id", "hit_hash")
+        bad = broadcast_if_small(stored(bad, "contaminated"), BROADCAST_IDS)
         return rows.join(bad, same, "left_anti").select("row.*")
     pieces = F.regexp_extract_all("body", F.lit(r"^[\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+|"
                                                 r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+[\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]*"), F.lit(0))
