@@ -3,19 +3,19 @@
 Patients are islands of consecutive birth years per name key (year minus
 its rank is constant along a run); the fuzzy repair scores every unknown key
 against every dictionary key. Both are written independently of the Spark
-plans, over the classified table stated by the curation SQL.
+plans, the first over a view ``curated_treatments`` of the classified table.
 """
 
 from __future__ import annotations
 
 from ..functions import rules as R
-from .reference_sql import CURATE_REGISTER, SITE_VALUES
+from .reference_sql import SITE_VALUES
 
-PATIENT_RESOLUTION = f"""
+PATIENT_RESOLUTION = """
 WITH nodes AS (
   SELECT regexp_replace(name, '[^a-z]+', '', 'g') AS name_key, approx_year_of_birth,
          CAST(count(*) AS BIGINT) AS n_rows
-  FROM ({CURATE_REGISTER})
+  FROM curated_treatments
   WHERE approx_year_of_birth IS NOT NULL AND regexp_replace(name, '[^a-z]+', '', 'g') <> ''
   GROUP BY 1, 2),
 islands AS (
@@ -47,6 +47,5 @@ FROM scored WHERE rk = 1
 """
 
 ANALYTICS_SQL = {
-    "patient_resolution": PATIENT_RESOLUTION,
     "site_fuzzy_recode": SITE_FUZZY_RECODE,
 }

@@ -9,7 +9,6 @@ tests compare both as bags of rows over the same Parquet tables.
 from __future__ import annotations
 
 from ..functions import rules as R
-from .reference_sql import curated_sql
 
 
 def _q(s: str) -> str:
@@ -248,7 +247,8 @@ def _aligned_from_extract(extract: str) -> str:
     """
 
 
-REGISTER_END_TO_END = curated_sql(_aligned_from_extract(EXTRACT_REGISTER_SHEETS))
+# Extracted sheets on the common columns, before the classification.
+ALIGNED_REGISTER = _aligned_from_extract(EXTRACT_REGISTER_SHEETS)
 
 GRID_SQL = {
     "header_two_row": HEADER_TWO_ROW,
@@ -267,5 +267,4 @@ GRID_SQL = {
     "latest_snapshot_sheets": LATEST_SNAPSHOT_SHEETS,
     "snapshot_row_changes": SNAPSHOT_ROW_CHANGES,
     "address_id_conflicts": ADDRESS_ID_CONFLICTS,
-    "register_end_to_end": REGISTER_END_TO_END,
 }

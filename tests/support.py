@@ -22,6 +22,12 @@ def duck(root: str, tables) -> duckdb.DuckDBPyConnection:
     return con
 
 
+def with_curated(con: duckdb.DuckDBPyConnection, curated) -> duckdb.DuckDBPyConnection:
+    """``con`` with the classified table as the view curated_treatments."""
+    con.register("curated_treatments", curated.toArrow())
+    return con
+
+
 def normalize(v):
     if isinstance(v, datetime.datetime) and v.tzinfo is not None:
         return v.astimezone(datetime.timezone.utc).replace(tzinfo=None)

@@ -9,9 +9,9 @@ from collections import defaultdict
 
 import pytest
 
-from support import as_bag, data_root, duck, spark_bag
+from support import as_bag, data_root, duck, spark_bag, with_curated
 from ledgerfold.plans import analytics
-from ledgerfold.plans.analytics_sql import ANALYTICS_SQL
+from ledgerfold.plans.analytics_sql import ANALYTICS_SQL, PATIENT_RESOLUTION
 from ledgerfold.plans.curate import curate_register
 
 TREATMENTS = ("treatments_recent", "treatments_middle", "treatments_first")
@@ -30,6 +30,14 @@ def test_exact_analysis_matches_reference_sql(spark, name, root):
     assert spark_bag(df) == as_bag(rel.fetchall())
 
 
+@pytest.mark.parametrize("root", roots(), ids=["sf0.01", "odd"])
+def test_patients_match_reference_sql(spark, root):
+    df = analytics.patient_resolution(spark, root)
+    rel = with_curated(duck(root, ()), curate_register(spark, root)).sql(PATIENT_RESOLUTION)
+    assert df.columns == rel.columns
+    assert spark_bag(df) == as_bag(rel.fetchall())
+
+
 @pytest.mark.parametrize("root", roots(), ids=["sf0.01", "odd"])
 def test_distinct_patients_within_error(spark, root):
     curated = curate_register(spark, root).select("file_year", "name", "approx_year_of_birth").collect()

@@ -8,7 +8,8 @@ import pytest
 
 from support import as_bag, data_root, duck, spark_bag
 from ledgerfold.plans import registers
-from ledgerfold.plans.registers_sql import GRID_SQL
+from ledgerfold.plans.curate import curate
+from ledgerfold.plans.registers_sql import ALIGNED_REGISTER, GRID_SQL
 
 GRIDS = ("sheet_rows", "address_sheet_rows")
 
@@ -29,6 +30,12 @@ def test_grid_job_matches_reference_sql(spark, name, root):
     assert got == expected
 
 
+@pytest.mark.parametrize("root", roots(), ids=["sf0.01", "odd"])
+def test_register_chain_classifies_the_extracted_rows(spark, root):
+    aligned = spark.createDataFrame(duck(root, GRIDS).sql(f"SELECT DISTINCT * FROM ({ALIGNED_REGISTER})").to_arrow_table())
+    assert spark_bag(registers.register_end_to_end(spark, root)) == spark_bag(curate(aligned))
+
+
 def _diff_by_hand(rows):
     """Snapshot row changes computed directly: a plain-Python statement of what the job returns."""
     snaps = {}

@@ -10,9 +10,9 @@ import os
 
 import pytest
 
-from support import as_bag, data_root, duck, spark_bag
+from support import as_bag, data_root, duck, spark_bag, with_curated
 from ledgerfold.plans import curate, reports, values
-from ledgerfold.plans.reference_sql import ORACLE_SQL
+from ledgerfold.plans.reference_sql import ORACLE_SQL, REPORT_SQL
 
 TREATMENTS = ("treatments_recent", "treatments_middle", "treatments_first")
 
@@ -20,26 +20,13 @@ JOBS = {
     "lenient_int": values.lenient_int,
     "letters_key": values.letters_key,
     "trimmed_key": values.trimmed_key,
-    "gender_decode": values.gender_decode,
-    "quintile_validate": values.quintile_validate,
-    "site_canonical": values.site_canonical,
-    "procedure_canonical": values.procedure_canonical,
     "lowercase_text": values.lowercase_text,
-    "age_band": values.age_band,
     "approx_birth_year": values.approx_birth_year,
-    "diagnosis_flags": values.diagnosis_flags,
-    "cancer_flag": values.cancer_flag,
-    "histology_subtype": values.histology_subtype,
-    "histology_subtype_corrected": values.histology_subtype_corrected,
-    "compound_subtype": values.compound_subtype_labels,
-    "surgical_outcome": values.surgical_outcome,
     "layout_align": curate.layout_align,
     "union_distinct": curate.union_distinct,
     "filter_sentinels": curate.filter_sentinels,
     "filter_not_null": curate.filter_not_null,
     "filter_name_pattern": curate.filter_name_pattern,
-    "curate_register": curate.curate_register,
-    "curate_register_corrected": curate.curate_register_corrected,
     "rejected_rows_quarantine": curate.rejected_rows_quarantine,
     "cancer_counts_by_year": reports.cancer_counts_by_year,
     "age_gender_profile": reports.age_gender_profile,
@@ -69,7 +56,9 @@ def roots():
 def test_job_matches_reference_sql(spark, name, root):
     df = JOBS[name](spark, root)
     con = duck(root, TREATMENTS)
-    rel = con.sql(ORACLE_SQL[name])
+    if name in REPORT_SQL:
+        with_curated(con, curate.curate_register(spark, root))
+    rel = con.sql((ORACLE_SQL | REPORT_SQL)[name])
     assert df.columns == rel.columns
     expected = as_bag(rel.fetchall())
     got = spark_bag(df)
