@@ -115,18 +115,18 @@ def _in_block_fill(data: DataFrame, positions: int) -> DataFrame:
         .rowsBetween(Window.unboundedPreceding, Window.currentRow)
     cells = F.col("cells")
     return data.select(*BLOCK, "row_index", "cells",
-                       *[F.last(cells[p], ignorenulls=True).over(upto).alias(f"_f{p}") for p in range(positions)])
+                       *[F.last(F.get(cells, F.lit(p)), ignorenulls=True).over(upto).alias(f"_f{p}") for p in range(positions)])
 
 
-def _carry_in(filled: DataFrame, positions: int) -> DataFrame:
+def _carry_in(data: DataFrame, positions: int) -> DataFrame:
     """Per block: the nearest non-NULL value of each position in an earlier block of its sheet.
 
-    A block's own last values are its last row's in-block fill (an aggregate
-    over data already clustered and sorted by block, so no new exchange); the
+    A block's last values are an aggregate that is reduced before its shuffle; the
     carry is a window over these block summaries (rows / block_size of them).
     """
-    summary = filled.groupBy(*BLOCK).agg(
-        *[F.max_by(f"_f{p}", "row_index").alias(f"_last{p}") for p in range(positions)])
+    cell = lambda p: F.get("cells", F.lit(p))
+    summary = data.groupBy(*BLOCK).agg(
+        *[F.max_by(cell(p), F.when(cell(p).isNotNull(), F.col("row_index"))).alias(f"_last{p}") for p in range(positions)])
     before = Window.partitionBy(*SHEET).orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
     carried = [F.last(f"_last{p}", ignorenulls=True).over(before) for p in range(positions)]
     return summary.select(*BLOCK, F.array(*carried).alias("_carry"))
@@ -145,19 +145,15 @@ def forward_fill(data: DataFrame, positions: int = R.PATIENT_COLUMNS,
 
     Data rows are shuffled once, on (source, sheet, block), whose groups hold
     at most one block of rows; the block summaries, the carry window and the
-    per-sheet table are small and join back on the same key.
+    per-sheet table are small and join back on the same key. With nothing to
+    fill, only the per-sheet table is joined.
     """
-    if positions:
-        filled = _in_block_fill(data, positions)
-        blocks = _carry_in(filled, positions)
-    else:
-        filled = data
-        blocks = data.select(*BLOCK).distinct()
+    if not positions:
+        return (data if per_sheet is None else data.join(per_sheet, list(SHEET))).drop("_block")
+    filled, blocks = _in_block_fill(data, positions), _carry_in(data, positions)
     if per_sheet is not None:
         blocks = blocks.join(per_sheet, list(SHEET))
     joined = filled.join(blocks, list(BLOCK))
-    if not positions:
-        return joined.drop("_block")
     cells = F.col("cells")
     head = F.slice(F.array(*[F.coalesce(F.col(f"_f{p}"), F.col("_carry")[p]) for p in range(positions)]),
                    1, F.least(F.size(cells), F.lit(positions)))

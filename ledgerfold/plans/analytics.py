@@ -4,8 +4,7 @@ Each job keeps its groups bounded whatever the register size:
 
 - patient resolution links birth years within one name key, so a window
   partition holds one row per distinct birth year of a name, never rows;
-- distinct patients per year come from a mergeable sketch, with an exact
-  count where a year is small enough that the exact answer is cheap;
+- distinct patients per year are one distinct and one grouped count;
 - age quartiles use Spark's quantile summaries, merged map-side;
 - the fuzzy site repair compares each distinct unknown key with the fixed
   dictionary inside one projection (a literal array), with no join;
@@ -24,11 +23,6 @@ from ..sources.parquet import treatments
 from .curate import curate_register
 from .values import distinct_raw
 
-# Distinct-count sketch: relative standard deviation of the estimate, and the
-# estimate below which a year is counted exactly instead.
-SKETCH_RSD = 0.01
-EXACT_BELOW = 2000
-
 # Quantile summaries: rank error is at most n / QUANTILE_ACCURACY.
 QUANTILE_ACCURACY = 10_000
 
@@ -53,7 +47,7 @@ def resolve_patients(curated: DataFrame) -> DataFrame:
         .groupBy("name_key", "approx_year_of_birth").agg(F.count(F.lit(1)).alias("n_rows"))
     by_year = Window.partitionBy("name_key").orderBy("approx_year_of_birth")
     prev = F.lag("approx_year_of_birth").over(by_year)
-    starts = nodes.withColumn("_start", F.when(prev.isNull() | (F.col("approx_year_of_birth") - prev > 1),
+    starts = nodes.withColumn("_start", F.when(prev.isNull() | (F.col("approx_year_of_birth").cast("bigint") - prev > 1),
                                                F.col("approx_year_of_birth")))
     run = by_year.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     return starts.select("name_key", "approx_year_of_birth",
@@ -61,23 +55,11 @@ def resolve_patients(curated: DataFrame) -> DataFrame:
                          F.col("n_rows").cast("bigint").alias("n_rows"))
 
 
-def distinct_patients(curated: DataFrame, rsd: float = SKETCH_RSD, exact_below: int = EXACT_BELOW) -> DataFrame:
-    """Patients (distinct name and birth year) per year: a sketch estimate, exact for small years.
-
-    The sketch pass is a map-side mergeable aggregate. Years whose estimate
-    is below ``exact_below`` are counted exactly in a second, small pass;
-    the list of such years is at most the number of register years.
-    """
-    pts = curated.filter(F.col("name").isNotNull() & F.col("approx_year_of_birth").isNotNull()) \
-        .select("file_year", "name", "approx_year_of_birth")
-    patient = F.struct("name", "approx_year_of_birth")
-    est = pts.groupBy("file_year").agg(F.approx_count_distinct(patient, rsd).alias("_est"))
-    small = est.filter(F.col("_est") < exact_below).select("file_year")
-    exact = pts.join(F.broadcast(small), "file_year").distinct() \
-        .groupBy("file_year").agg(F.count(F.lit(1)).alias("_exact"))
-    return est.join(exact, "file_year", "left").select(
-        F.col("file_year").cast("int").alias("file_year"),
-        F.coalesce(F.col("_exact"), F.col("_est")).cast("double").alias("n_patients_approx"))
+def distinct_patients(curated: DataFrame) -> DataFrame:
+    """Patients (distinct name and birth year) per year, counted exactly whatever the year's size."""
+    patients = curated.filter(F.col("name").isNotNull() & F.col("approx_year_of_birth").isNotNull()) \
+        .select(F.col("file_year").cast("int").alias("file_year"), "name", "approx_year_of_birth").distinct()
+    return patients.groupBy("file_year").agg(F.count(F.lit(1)).cast("double").alias("n_patients_approx"))
 
 
 def age_quartiles(curated: DataFrame, accuracy: int = QUANTILE_ACCURACY) -> DataFrame:

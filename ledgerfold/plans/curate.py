@@ -42,9 +42,9 @@ def reject_reason() -> Column:
             .when(T.bad_name("name"), F.lit("bad_name")))
 
 
-def subtype(mode: str = "as_written") -> Column:
-    """Histology subtype of lower-cased ``other`` under the chosen rule table."""
-    return X.classify(F.lower("other"), R.SUBTYPE_RULES[mode])
+def subtype(mode: str = "as_written", text: Column | None = None) -> Column:
+    """Histology subtype of ``text`` (else of lower-cased ``other``) under the chosen rule table."""
+    return X.classify(F.lower("other") if text is None else text, R.SUBTYPE_RULES[mode])
 
 
 def compound_subtype(sub_type: Column, text: Column) -> Column:
@@ -53,11 +53,14 @@ def compound_subtype(sub_type: Column, text: Column) -> Column:
 
 
 def classify_rows(df: DataFrame, mode: str = "as_written") -> DataFrame:
-    """Derive the 19 curated columns from aligned rows (no filtering)."""
+    """Derive the 19 curated columns from aligned rows (no filtering).
+
+    The free text is lower-cased, and its subtype found, in steps of their own, so that no rule repeats them.
+    """
     age = X.lenient_int("age")
-    sub = subtype(mode)
-    lowered_other = F.lower("other")
-    return df.select(
+    sub, lowered_other = F.col("_sub_type"), F.col("_lowered")
+    df = df.withColumn("_lowered", F.lower("other"))
+    return df.withColumn("_sub_type", subtype(mode, lowered_other)).select(
         F.col("file_year").cast("int").alias("file_year"),
         F.lower("date_of_treatment").alias("date_of_treatment"),
         F.lower("name").alias("name"),

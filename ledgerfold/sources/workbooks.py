@@ -30,6 +30,7 @@ import posixpath
 import re
 import zipfile
 from collections.abc import Iterator
+from decimal import Decimal
 from xml.etree import ElementTree as ET
 
 import pyarrow as pa
@@ -203,16 +204,14 @@ class _Workbook:
 
 
 def _text_of(node) -> str:
-    t = node.find(f"{_MAIN}t")
-    if t is not None and not node.findall(f"{_MAIN}r"):
-        return t.text or ""
-    return "".join(x.text or "" for x in node.iter(f"{_MAIN}t"))
+    """Plain text, or the runs of rich text; phonetic hints beside them are no part of it."""
+    parts = node.findall(f"{_MAIN}t") + node.findall(f"{_MAIN}r/{_MAIN}t")
+    return "".join(x.text or "" for x in parts)
 
 
 def _number_text(x: float) -> str:
-    if x.is_integer() and abs(x) < 1e16:
-        return str(int(x))
-    return repr(x)
+    """The shortest decimal text that gives the number, without an exponent."""
+    return format(Decimal(repr(x)), "f").removesuffix(".0")
 
 
 def decode_grid(content: bytes, tokens=R.MISSING_TOKENS) -> Iterator[tuple[int, str, int, list]]:
@@ -250,20 +249,13 @@ def _grid_batches(batches: Iterator[pa.RecordBatch], tokens) -> Iterator[pa.Reco
     for batch in batches:
         cols = batch.to_pydict()
         for path, mtime, content in zip(cols["path"], cols["modification_time"], cols["content"]):
-            buf = {f.name: [] for f in schema}
-            try:
-                for sheet_index, sheet, row_index, cells in decode_grid(content, tokens):
-                    for k, v in zip(buf, (path, mtime, sheet_index, sheet, row_index, cells, None)):
-                        buf[k].append(v)
-                    if len(buf["source"]) >= 4096:
-                        yield pa.RecordBatch.from_pydict(buf, schema=schema)
-                        buf = {f.name: [] for f in schema}
+            try:  # a workbook gives all of its rows or none
+                rows = [(path, mtime, *row, None) for row in decode_grid(content, tokens)]
             except Exception as exc:  # an unreadable file is reported, not fatal
-                buf = {f.name: [] for f in schema}
-                for k, v in zip(buf, (path, mtime, None, None, None, None, f"{type(exc).__name__}: {exc}")):
-                    buf[k].append(v)
-            if buf["source"]:
-                yield pa.RecordBatch.from_pydict(buf, schema=schema)
+                rows = [(path, mtime, None, None, None, None, f"{type(exc).__name__}: {exc}")]
+            for start in range(0, len(rows), 4096):
+                columns = zip(*rows[start:start + 4096])
+                yield pa.RecordBatch.from_arrays([pa.array(c, type=f.type) for c, f in zip(columns, schema)], schema=schema)
 
 
 def _sheet_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

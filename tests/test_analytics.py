@@ -39,30 +39,21 @@ def test_patients_match_reference_sql(spark, root):
 
 
 @pytest.mark.parametrize("root", roots(), ids=["sf0.01", "odd"])
-def test_distinct_patients_within_error(spark, root):
+def test_distinct_patients_are_counted_exactly(spark, root):
     curated = curate_register(spark, root).select("file_year", "name", "approx_year_of_birth").collect()
     exact = defaultdict(set)
     for r in curated:
         if r["name"] is not None and r["approx_year_of_birth"] is not None:
             exact[r["file_year"]].add((r["name"], r["approx_year_of_birth"]))
-    got = {r["file_year"]: r["n_patients_approx"]
-           for r in analytics.distinct_patients_approx(spark, root).collect()}
-    assert set(got) == set(exact)
-    for year, pts in exact.items():
-        n = len(pts)
-        if n < 1000:
-            assert got[year] == n
-        else:
-            assert abs(got[year] - n) <= 0.05 * n
-
-
-def test_distinct_patients_sketch_path_on_large_years(spark):
-    # Made-up patients: one large year forces the sketch estimate, one small year stays exact.
+    got = {r["file_year"]: r["n_patients_approx"] for r in analytics.distinct_patients_approx(spark, root).collect()}
+    assert got == {year: len(patients) for year, patients in exact.items()}
+
+
+def test_large_years_are_counted_exactly(spark):
+    # Made-up patients: one large year and one small one.
     rows = [(2020, f"p{i}", 1950 + i % 40) for i in range(30_000)] + [(2021, "solo", 1960)] * 3
     df = spark.createDataFrame(rows, "file_year int, name string, approx_year_of_birth int")
-    got = {r[0]: r[1] for r in analytics.distinct_patients(df).collect()}
-    assert got[2021] == 1
-    assert abs(got[2020] - 30_000) <= 0.05 * 30_000
+    assert {r[0]: r[1] for r in analytics.distinct_patients(df).collect()} == {2020: 30_000, 2021: 1}
 
 
 @pytest.mark.parametrize("root", roots(), ids=["sf0.01", "odd"])

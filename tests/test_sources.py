@@ -9,8 +9,8 @@ import zipfile
 from pyspark.sql import functions as F
 
 from support import as_bag, spark_bag
+from ledgerfold.plans import curate, registers, workbooks
 from ledgerfold.plans import files as FL
-from ledgerfold.plans import registers, workbooks
 from ledgerfold.plans.reports import combine_recent_years
 from ledgerfold.sources import delimited as D
 from ledgerfold.sources import workbooks as W
@@ -152,3 +152,61 @@ def test_per_sheet_files_read_back_exactly(spark, sf_dir):
         .select(*[F.col("cells")[i].alias(n) for i, n in enumerate(names)])
     assert spark_bag(back) == spark_bag(expected)
     assert as_bag(back.columns) == as_bag(names)
+
+
+def test_numbers_and_rich_text_of_cells():
+    texts = {1e-05: "0.00001", 1e16: "10000000000000000", 2.5: "2.5", -3.0: "-3", 0.1: "0.1", 1.5e300: "15" + "0" * 299}
+    assert {x: W._number_text(x) for x in texts} == texts
+    hinted = '<row r="1"><c r="A1" t="inlineStr"><is><r><t>Na</t></r><r><t>me</t></r><rPh sb="0" eb="2"><t>hint</t></rPh></is></c></row>'
+    assert [r[3] for r in W.decode_grid(make_workbook([("2020", hinted)]))] == [["Name"]]
+
+
+def test_a_workbook_broken_after_many_rows_gives_only_its_error(spark):
+    good = "".join(f'<row r="{i}"><c r="A{i}"><v>{i}</v></c></row>' for i in range(1, 5001))
+    rows = [("/bad.xlsx", None, make_workbook([("2020", good), ("2021", "<row")])), ("/good.xlsx", None, make_workbook([("2020", good)]))]
+    files = spark.createDataFrame(rows, "path string, modification_time timestamp, content binary")
+    got = {(r.source, r.error is None): r["count"] for r in W.decode_workbooks(files).groupBy("source", "error").count().collect()}
+    assert got == {("/bad.xlsx", False): 1, ("/good.xlsx", True): 5000}
+
+
+def test_every_column_of_a_wide_file_is_read(spark, tmp_path):
+    names = [f"c{i}" for i in range(300)]
+    for k, order in enumerate((names, names[::-1], names[:2])):
+        (tmp_path / f"{k}.tsv").write_text("\t".join(order) + "\n" + "\t".join(f"v{n}" for n in order) + "\n")
+    got = D.read_by_own_header(spark, str(tmp_path), names).drop("source_file").collect()
+    full = tuple(f"v{n}" for n in names)
+    assert sorted(map(tuple, got), key=repr) == sorted([full, full, (*full[:2], *[None] * 298)], key=repr)
+
+
+def _made_up_grid(spark):
+    """Two narrow year sheets whose names differ only in an edge space."""
+    cells = [["Date", "Name"], [None, None], ["d1", "Ann"], [None, "Bo"], ["d2", None]]
+    rows = [("/w.xlsx", None, k, sheet, i, c) for k, (sheet, n) in enumerate(((" 2019", 5), ("2019", 4))) for i, c in enumerate(cells[:n])]
+    return spark.createDataFrame(rows, "source string, modified_at timestamp, sheet_index int, sheet string, row_index long, cells array<string>")
+
+
+def test_narrow_year_sheets_are_filled_and_written_one_file_each(spark, tmp_path):
+    _made_up_grid(spark).write.parquet(str(tmp_path / "sheet_rows.parquet"))
+    filled = registers.register_rows(_made_up_grid(spark)).filter("sheet = ' 2019'").orderBy("row_index").collect()
+    assert [r.cells for r in filled] == [["d1", "Ann"], ["d1", "Bo"], ["d2", "Bo"]]
+    report = FL.tsv_sink_per_sheet(spark, str(tmp_path)).collect()
+    assert {(r.source, r.sheet): r.n_rows for r in report} == {("/w.xlsx", " 2019"): 3, ("/w.xlsx", "2019"): 2}
+
+
+def test_published_outputs_are_replaced_by_a_second_run(spark, small_dir, tmp_path):
+    out = lambda name: str(tmp_path / name)
+    for _ in range(2):
+        curated = FL.publish_curated(spark, small_dir, out("csv"), rejected_dir=out("rejected"))
+        FL.publish_current_register(spark, small_dir, out("register"))
+        FL.publish_address_sheets(spark, small_dir, out("addresses"))
+        counts = {r.layout: (r.total_rows, r.unique_rows) for r in FL.publish_combined_years(spark, small_dir, out("years")).collect()}
+    read = spark.read.parquet
+    assert D.read_headed(spark, out("csv"), ",").count() == curated.count() > 0
+    assert spark_bag(read(out("rejected"))) == spark_bag(curate.rejected_rows_quarantine(spark, small_dir))
+    assert spark_bag(read(out("register"))) == spark_bag(registers.latest_snapshot_sheets(spark, small_dir))
+    sheets = registers.address_rows(read(f"{small_dir}/address_sheet_rows.parquet")).groupBy("source", "sheet").count().count()
+    assert FL.summarise_files(spark, out("addresses")).count() == sheets
+    assert set(counts) == {"recent", "middle"}
+    for layout, (total, unique) in counts.items():
+        assert total == read(f"{small_dir}/treatments_{layout}.parquet").count()
+        assert unique == D.read_headed(spark, out(f"years/{layout}"), "\t").count()
