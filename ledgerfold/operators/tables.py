@@ -31,12 +31,12 @@ def tag_source(df: DataFrame, path_col: str = "source_file", name: str = "file_y
     return out.drop(path_col) if drop_path else out
 
 
-def align(df: DataFrame, layout: str, year: Column | None = None) -> DataFrame:
+def align(df: DataFrame, layout: str, year: Column | None = None, carry: tuple[Column, ...] = ()) -> DataFrame:
     """Map one yearly layout onto the 17 common columns.
 
     Renames per ``rules.ALIGN_SOURCES``; absent columns are string NULLs.
     ``year`` supplies file_year (default: the layout's literal year when it
-    spans one year, else the int tag of ``source_file``).
+    spans one year, else the int tag of ``source_file``). ``carry`` adds columns after them.
     """
     sources = R.ALIGN_SOURCES[layout]
     if year is None:
@@ -46,7 +46,7 @@ def align(df: DataFrame, layout: str, year: Column | None = None) -> DataFrame:
     for out_name in R.ALIGNED_COLUMNS[1:]:
         src = sources[out_name]
         cols.append((F.col(src).cast("string") if src else F.lit(None).cast("string")).alias(out_name))
-    return df.select(*cols)
+    return df.select(*cols, *carry)
 
 
 def union_all(dfs: list[DataFrame]) -> DataFrame:

@@ -52,8 +52,8 @@ def compound_subtype(sub_type: Column, text: Column) -> Column:
     return X.classify(text, R.COMPOUND_RULES, default=sub_type)
 
 
-def classify_rows(df: DataFrame, mode: str = "as_written") -> DataFrame:
-    """Derive the 19 curated columns from aligned rows (no filtering).
+def classify_rows(df: DataFrame, mode: str = "as_written", carry: tuple[str, ...] = ()) -> DataFrame:
+    """Derive the 19 curated columns from aligned rows (no filtering), followed by those named in ``carry``.
 
     The free text is lower-cased, and its subtype found, in steps of their own, so that no rule repeats them.
     """
@@ -81,6 +81,7 @@ def classify_rows(df: DataFrame, mode: str = "as_written") -> DataFrame:
         X.band(age, R.AGE_BANDS, R.AGE_TOP_BAND, R.AGE_DEFAULT).alias("age_group"),
         compound_subtype(sub, lowered_other).alias("subtype_cpy"),
         X.birth_year(F.col("file_year").cast("int"), age).alias("approx_year_of_birth"),
+        *carry,
     )
 
 

@@ -7,6 +7,8 @@ import os
 
 import duckdb
 
+from ledgerfold.functions import rules as R
+
 
 def data_root() -> str:
     """The folder holding sf0.001, sf0.01 and sf0.1, from TEST_DATA_DIR."""
@@ -45,3 +47,12 @@ def as_bag(rows) -> list:
 
 def spark_bag(df) -> list:
     return as_bag(df.collect())
+
+
+def write_treatments(spark, root: str, rows: list[dict]) -> None:
+    """The three yearly tables under ``root``: made-up recent rows with the given cells, and two empty ones."""
+    defaults = {"source_file": "/extract/x/2020.csv", "date": "2020-01-02"}
+    for layout, columns in R.LAYOUT_COLUMNS.items():
+        names = ("source_file", *columns)
+        values = [tuple((defaults | r).get(c) for c in names) for r in rows] if layout == "recent" else []
+        spark.createDataFrame(values, ", ".join(f"`{c}` string" for c in names)).write.parquet(os.path.join(root, f"treatments_{layout}.parquet"))

@@ -2,11 +2,9 @@
 
 from __future__ import annotations
 
-import os
-
 import pytest
 
-from ledgerfold.functions import rules as R
+from support import write_treatments
 from ledgerfold.plans import curate, values
 
 # Cells of a treatment row, and columns of the classified table as the rules always were.
@@ -46,11 +44,7 @@ def classified(spark, tmp_path_factory):
     """The classified table of one row per case, by rule set and case number."""
     def run(name, cells, job):
         root = str(tmp_path_factory.mktemp(name))
-        text = lambda columns: ", ".join(f"`{c}` string" for c in ("source_file", *columns))
-        rows = [("/extract/x/2020.csv", *[{"date": "2020-01-02", "name": f"Case {i}", **c}.get(column) for column in R.LAYOUT_RECENT]) for i, c in enumerate(cells)]
-        for layout, columns in R.LAYOUT_COLUMNS.items():
-            spark.createDataFrame(rows if layout == "recent" else [], text(R.LAYOUT_RECENT if layout == "recent" else columns)).write.parquet(
-                os.path.join(root, f"treatments_{layout}.parquet"))
+        write_treatments(spark, root, [{"name": f"Case {i}", **c} for i, c in enumerate(cells)])
         return {int(r.name.split()[1]): r for r in job(spark, root).collect()}
 
     return run("written", [c for c, _ in CASES], curate.curate_register), run("corrected", [c for c, _ in CORRECTED], curate.curate_register_corrected)

@@ -210,3 +210,10 @@ def test_published_outputs_are_replaced_by_a_second_run(spark, small_dir, tmp_pa
     for layout, (total, unique) in counts.items():
         assert total == read(f"{small_dir}/treatments_{layout}.parquet").count()
         assert unique == D.read_headed(spark, out(f"years/{layout}"), "\t").count()
+
+
+def test_column_types_are_inferred_over_all_files(spark, tmp_path):
+    df = spark.createDataFrame([(i, i / 2, "a" if i else "1") for i in range(20)], "n int, x double, t string").repartition(4)
+    D.write_delimited(df, str(tmp_path / "typed"), "\t")
+    back = D.read_inferred(spark, str(tmp_path / "typed"), "\t")
+    assert dict(back.dtypes) == {"n": "int", "x": "double", "t": "string"} and spark_bag(back) == spark_bag(df)
