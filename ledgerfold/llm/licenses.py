@@ -29,6 +29,13 @@ SENTENCES = (
     ("gpl-later", r"or at your option any later version"),
     ("mpl-name", r"subject to the terms of the mozilla public license(?: v\.?| version)? ?(?P<v>\d\.\d)"),
     ("cc-name", r"(?:licensed|released|available) under (?:a |the )?(?:cc|creative commons) (?P<v>(?:by|zero|0)(?:-[a-z]{2})*(?: \d\.\d)?)"),
+    ("cc-title", r"creative commons (?P<v>attribution(?:[- ](?:non-?commercial|share-?alike|no-?derivatives|no-?derivs))*(?: \d\.\d)?)"),
+    ("cc0-name", r"cc0(?: (?P<v>\d\.\d))?"),
+    ("isc-grant", r"permission to use copy modify and(?: or)? distribute this software for any purpose with or without fee is hereby granted"),
+    ("boost-name", r"boost software license(?: -)?(?: version (?P<v>\d\.\d))?"),
+    ("zlib-grant", r"permission is granted to anyone to use this software for any purpose including commercial applications"),
+    ("epl-name", r"eclipse public license(?: -)?(?: v| version)?(?: ?(?P<v>\d\.\d))?"),
+    ("spdx", r"spdx-license-identifier"),
     ("public-domain", r"(?:released|dedicated|placed) (?:in)?to the public domain"),
     ("reserved", r"all rights reserved"),
 )
@@ -42,13 +49,18 @@ RULES = (
     ("LGPL-or-later", ("lgpl-name", "gpl-later")), ("LGPL", ("lgpl-name",)),
     ("AGPL-or-later", ("agpl-name", "gpl-later")), ("AGPL", ("agpl-name",)),
     ("GPL-or-later", ("gpl-name", "gpl-later")), ("GPL", ("gpl-name",)),
-    ("MPL", ("mpl-name",)), ("CC", ("cc-name",)), ("Public-Domain", ("public-domain",)), ("Proprietary", ("reserved",)),
+    ("MPL", ("mpl-name",)), ("CC", ("cc-name",)), ("CC", ("cc-title",)), ("CC0", ("cc0-name",)),
+    ("ISC", ("isc-grant",)), ("BSL", ("boost-name",)), ("Zlib", ("zlib-grant",)), ("EPL", ("epl-name",)), ("", ("spdx",)),
+    ("Public-Domain", ("public-domain",)), ("Proprietary", ("reserved",)),
 )
 _PATTERNS = tuple((name, re.compile(r"(?<![0-9a-z])" + pattern)) for name, pattern in SENTENCES)
 # Each sentence holds one of these words, so that a passage without them needs no closer look.
 TRIGGERS = re.compile(r"licen[sc]e|permi(?:ssion|tted)|redistribution|public\s+domain|provided|later\s+version|"
-                      r"contributors|rights\s+reserved|creative\s+commons|under\W+(?:(?:a|the)\W+)?cc\b", re.I)
-_BREAK = re.compile(r"(?<=[.;:!?])\s+|\n\s*\n|(?<=[.])\n")
+                      r"contributors|rights\s+reserved|creative\s+commons|\bcc0|under\W+(?:(?:a|the)\W+)?cc\b", re.I)
+# "v. 2.0", "; either version 2" and what an SPDX line names belong to the sentence before.
+_BREAK = re.compile(r"(?<=[.;:!?])(?<!\W[vV]\.)(?<!License-Identifier:)\s+(?!\s|either\b)|\n\s*\n")
+_SPDX = re.compile(r"SPDX-License-Identifier:?[ \t]*([^\r\n]*)", re.I)
+_CC_PARTS = (("attribution", "by"), ("non-?commercial", "nc"), ("share-?alike", "sa"), ("no-?deriv(?:ative)?s", "nd"))
 _NOISE = re.compile(r"(?:[^0-9a-z.\-]|(?<!\d)\.|\.(?!\d))+")
 
 
@@ -56,6 +68,18 @@ def normalise(sentence: str) -> str:
     return _NOISE.sub(" ", sentence.lower()).strip()
 
 
+def _spdx_names(expression: str) -> list[str]:
+    """The licences of an SPDX expression, without exceptions to them."""
+    return re.findall(r"(?!(?:AND|OR|WITH)\b)[A-Za-z0-9][A-Za-z0-9.+\-]*[A-Za-z0-9+]", re.sub(r"\bWITH\s+\S+|\*/.*|-->.*", "", expression))
+
+
+def _version(name: str, version: str) -> str:
+    if name == "cc-title":
+        for words, short in _CC_PARTS:
+            version = re.sub("[- ]?" + words, "-" + short, version)
+    return version.strip("-").upper()
+
+
 def sentence_ids(text: str) -> list[tuple[str, str, str]]:
     """(identifier, version, sentence) of the known licence sentences, in the order of the text."""
     if not TRIGGERS.search(text):
@@ -64,10 +88,11 @@ def sentence_ids(text: str) -> list[tuple[str, str, str]]:
     for sentence in _BREAK.split(text):
         if not TRIGGERS.search(sentence):
             continue
-        plain, taken = normalise(sentence), []
+        plain, taken, expressions = normalise(sentence), [], iter(_SPDX.findall(sentence))
         for name, pattern in _PATTERNS:
             for m in pattern.finditer(plain):
-                taken.append((m.start(), name, (m.groupdict().get("v") or "").upper()))
+                versions = _spdx_names(next(expressions, "")) if name == "spdx" else [_version(name, m.groupdict().get("v") or "")]
+                taken += [(m.start(), name, version) for version in versions]
         found += [(name, version, sentence.strip()) for _, name, version in sorted(taken)]
     return found
 
@@ -84,7 +109,8 @@ def match_rules(ids: list[tuple[str, str, str]]) -> list[str]:
                 break
         else:
             i += 1
-    return list(dict.fromkeys(out))
+    # A notice that states the version often names the licence again without it.
+    return [x for x in dict.fromkeys(out) if not any(y.startswith(x + "-") for y in out)]
 
 
 def scan_licenses(docs: DataFrame, text: str = "text") -> DataFrame:

@@ -11,7 +11,7 @@ import pytest
 
 from ledgerfold.llm import decontaminate, text_rules, urls
 from ledgerfold.llm.decontaminate import find_hits, words_hit
-from ledgerfold.llm.licenses import RULES, SENTENCES, TRIGGERS, scan_licenses
+from ledgerfold.llm.licenses import RULES, SENTENCES, TRIGGERS, match_rules, scan_licenses, sentence_ids
 
 
 def test_url_verdicts(spark):
@@ -155,6 +155,23 @@ def test_licences_follow_from_sentence_sequences(spark):
     assert {i for _, ids in RULES for i in ids} <= {name for name, _ in SENTENCES}
 
 
+@pytest.mark.parametrize("notice, licences", [
+    ("This work is licensed under a Creative Commons Attribution 4.0 International License.", ["CC-BY-4.0"]),
+    ("Licensed under a Creative Commons Attribution-NonCommercial-ShareAlike 4.0 International License.", ["CC-BY-NC-SA-4.0"]),
+    ("This Source Code Form is subject to the terms of the Mozilla Public\nLicense, v. 2.0. If a copy of the MPL was not distributed", ["MPL-2.0"]),
+    ("under the terms of the GNU General Public License as published by the Free Software Foundation; either version 2 of the License, or "
+     "(at your option) any later version.\n\nSee the GNU General Public License for more details.", ["GPL-or-later-2"]),
+    ("// SPDX-License-Identifier: Apache-2.0 OR MIT\nint x;", ["Apache-2.0", "MIT"]),
+    ("/* SPDX-License-Identifier: GPL-2.0 WITH Linux-syscall-note */", ["GPL-2.0"]),
+    ("Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted, provided", ["ISC"]),
+    ("Distributed under the Boost Software License, Version 1.0.", ["BSL-1.0"]),
+    ("Permission is granted to anyone to use this software for any purpose, including commercial applications, and to alter it", ["Zlib"]),
+    ("made available under the terms of the Eclipse Public License v. 2.0 which", ["EPL-2.0"]),
+])
+def test_standard_notices_name_their_licence(notice, licences):
+    assert match_rules(sentence_ids(notice)) == licences
+
+
 def test_every_licence_sentence_has_a_trigger():
     examples = {"apache-name": "licensed", "cc-name": "released under cc by", "reserved": "all rights reserved", "as-is": "software is provided as is",
                 "gpl-later": "or, at your option, any later version", "public-domain": "placed in the public\ndomain", "bsd-endorse": "nor the names of its contributors"}
