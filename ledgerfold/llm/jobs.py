@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from ledgerfold.sources.parquet import table
 
-from . import decontaminate, licenses, line_copies, mixing, near_copies as near, quality, text_rules, tokens, toxicity, urls
+from . import (decontaminate, licenses, line_copies, mixing, near_copies as near, quality, search, text_rules, token_files, tokens,
+               toxicity, urls)
 from .samples import fold
 
 
@@ -74,3 +75,15 @@ def source_mix(spark: SparkSession, root: str) -> DataFrame:
     """How many words of every document a mix of the sources takes."""
     return mixing.mix(table(spark, root, "documents")).select(
         "row.doc_id", "size", "source_size", "target", (F.col("size") * F.col("copies")).alias("taken"))
+
+
+def token_digests(spark: SparkSession, root: str) -> DataFrame:
+    """All documents encoded into token files; where each begins there, its length and a checksum of its ids, as read back."""
+    folder = token_files.write_tokens(table(spark, root, "documents"))
+    size = F.octet_length("ids") / 4
+    return token_files.read_tokens(spark, folder).select("doc_id", "start", size.cast("long").alias("n_tokens"), F.crc32("ids").alias("ids_crc32"))
+
+
+def ranked_documents(spark: SparkSession, root: str) -> DataFrame:
+    """The ten documents that fit each benchmark item best."""
+    return search.search(table(spark, root, "documents"), table(spark, root, "benchmark"), k=10)
