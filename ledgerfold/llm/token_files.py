@@ -14,6 +14,7 @@ from __future__ import annotations
 import json
 import os
 import posixpath
+import re
 import uuid
 from collections.abc import Iterator
 from functools import lru_cache
@@ -33,8 +34,12 @@ END_ID = 2  # follows every document
 FILE_TOKENS = 1 << 24  # after which a task begins another file
 MARK = b"DACTOK01"
 _STEP = 512  # bits between two entries of a directory
-_TEXTS = 1 << 20  # characters encoded at once
+_KNOWN = 1 << 23  # characters of words whose ids are remembered
 _READ = 1 << 20  # tokens read at once
+# Parts that such vocabularies encode alike on their own: white space (as Unicode has it) with what follows, up to the next
+# white space or the end of a run of letters that only ASCII characters follow.
+_SPACE = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
+PARTS = re.compile(rf"[{_SPACE}]*(?:[A-Za-z]++(?![^\x00-\x7F])|[^{_SPACE}]+)|[{_SPACE}]+")
 
 
 def _opened(path: str) -> tuple[fs.FileSystem, str]:
@@ -121,25 +126,43 @@ class TokenFile:
         return found
 
 
-@lru_cache(maxsize=2)
-def _tokenizer(file: str):
-    os.environ["TOKENIZERS_PARALLELISM"] = "false"  # a task has one core
-    from tokenizers import Tokenizer
+class Encoder(dict):
+    """Encodes texts to ids of four bytes each, and holds those of the words that it has met.
+
+    Byte-level vocabularies split texts into words before they merge bytes. For those, the tokenizer sees
+    each distinct word once, and texts are put together from the words' ids. Others get whole texts.
+    """
 
-    return Tokenizer.from_file(SparkFiles.get(file))
+    def __init__(self, file: str):
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"  # a task has one core
+        from tokenizers import Tokenizer
+
+        self.tokenizer, self.size = Tokenizer.from_file(file), 0
+        kind = json.loads(self.tokenizer.to_str())
+        split = kind["pre_tokenizer"] or {}
+        self.by_word = (kind["model"]["type"] == "BPE" and not kind["normalizer"] and split.get("type") == "ByteLevel"
+                        and split.get("use_regex", True) and not split["add_prefix_space"]
+                        and not any(re.search(r"^\w|\s", t["content"]) or t["lstrip"] or t["rstrip"] or t["single_word"] for t in kind["added_tokens"]))
+
+    def __missing__(self, word: str) -> bytes:
+        self.size += len(word)
+        if self.size > _KNOWN:
+            self.clear()
+            self.size = len(word)
+        self[word] = found = self.whole(word)
+        return found
 
+    def whole(self, text: str) -> bytes:
+        return np.array(self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, dtype="<u4").tobytes()
 
-def _encoded(texts: list[str], tokenizer, end_id: int) -> Iterator[np.ndarray]:
-    """Each text's ids and the end id; some ``_TEXTS`` characters are encoded at a time."""
-    start = 0
-    while start < len(texts):
-        stop, size = start, 0
-        while stop < len(texts) and (stop == start or size + len(texts[stop]) <= _TEXTS):
-            size += len(texts[stop])
-            stop += 1
-        for one in tokenizer.encode_batch_fast(texts[start:stop], add_special_tokens=False):
-            yield np.array([*one.ids, end_id], dtype=np.uint32)
-        start = stop
+    def encode(self, text: str) -> bytes:
+        return b"".join(map(self.__getitem__, PARTS.findall(text))) if self.by_word else self.whole(text)
+
+
+@lru_cache(maxsize=2)
+def _encoder(file: str) -> Encoder:
+    """Kept for all tasks of a Python process."""
+    return Encoder(SparkFiles.get(file))
 
 
 def write_tokens(docs: DataFrame, folder: str | None = None, vocabulary: str | None = None, end_id: int = END_ID, doc_id: str = "doc_id",
@@ -158,29 +181,28 @@ def write_tokens(docs: DataFrame, folder: str | None = None, vocabulary: str | N
     file = os.path.basename(vocabulary)
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        task, tokenizer, number = TaskContext.get().partitionId(), _tokenizer(file), 0
-        ids, parts, size = [], [], 0
+        task, encoder, number = TaskContext.get().partitionId(), _encoder(file), 0
+        ids, parts, size, end = [], [], 0, np.array(end_id, dtype="<u4").tobytes()
 
         def finished() -> pa.RecordBatch:
             path = posixpath.join(folder, f"{task:06d}-{number:04d}-{uuid.uuid4().hex}.tokens")
-            ends = np.cumsum([len(p) for p in parts])
-            write_file(path, np.concatenate(parts), pa.RecordBatch.from_arrays([pa.concat_arrays(ids), pa.array(ends)], names=["id", "end"]))
+            ends = np.cumsum([len(p) for p in parts]) // 4
+            write_file(path, np.frombuffer(b"".join(parts), dtype="<u4"), pa.RecordBatch.from_arrays([pa.concat_arrays(ids), pa.array(ends)], names=["id", "end"]))
             row = [task], [number], [path], ids[0].slice(0, 1), [len(parts)], [size]
             return pa.RecordBatch.from_arrays([c if isinstance(c, pa.Array) else pa.array(c) for c in row], names=schema.names)
 
         system, name = _opened(folder)
         system.create_dir(name, recursive=True)
         for batch in batches:
-            texts = [t or "" for t in batch.column(1).to_pylist()]
             begin = 0
-            for i, part in enumerate(_encoded(texts, tokenizer, end_id)):
-                parts.append(part)
-                size += len(part)
+            for i, text in enumerate(batch.column(1)):
+                parts.append(encoder.encode(text.as_py() or "") + end)
+                size += len(parts[-1]) // 4
                 if size >= file_tokens:
                     ids.append(batch.column(0).slice(begin, i + 1 - begin))
                     yield finished()
                     ids, parts, size, number, begin = [], [], 0, number + 1, i + 1
-            if begin < len(texts):
+            if begin < batch.num_rows:
                 ids.append(batch.column(0).slice(begin))
         if parts:
             yield finished()
