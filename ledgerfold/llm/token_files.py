@@ -15,6 +15,7 @@ import json
 import os
 import posixpath
 import re
+import struct
 import uuid
 from collections.abc import Iterator
 from functools import lru_cache
@@ -39,7 +40,9 @@ _READ = 1 << 20  # tokens read at once
 # Parts that such vocabularies encode alike on their own: white space (as Unicode has it) with what follows, up to the next
 # white space or the end of a run of letters that only ASCII characters follow.
 _SPACE = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
-PARTS = re.compile(rf"[{_SPACE}]*(?:[A-Za-z]++(?![^\x00-\x7F])|[^{_SPACE}]+)|[{_SPACE}]+")
+_LETTERS = "[A-Za-zÀ-ÖØ-öø-ʯ]"
+ONE_WORD = re.compile(f" ?{_LETTERS}+")
+PARTS = re.compile(rf"[{_SPACE}]*(?:{_LETTERS}++(?![^\x00-\x7F])|[^{_SPACE}]+)|[{_SPACE}]+")
 
 
 def _opened(path: str) -> tuple[fs.FileSystem, str]:
@@ -126,6 +129,11 @@ class TokenFile:
         return found
 
 
+def _bytes(ids: list[int]) -> bytes:
+    """Four bytes for each id, the lowest first."""
+    return struct.pack(f"<{len(ids)}I", *ids)
+
+
 class Encoder(dict):
     """Encodes texts to ids of four bytes each, and holds those of the words that it has met.
 
@@ -135,9 +143,10 @@ class Encoder(dict):
 
     def __init__(self, file: str):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # a task has one core
-        from tokenizers import Tokenizer
+        from tokenizers import Tokenizer, pre_tokenizers
 
-        self.tokenizer, self.size = Tokenizer.from_file(file), 0
+        self.tokenizer, self.one_word, self.size = Tokenizer.from_file(file), Tokenizer.from_file(file), 0
+        self.one_word.pre_tokenizer = pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)  # nothing to split
         kind = json.loads(self.tokenizer.to_str())
         split = kind["pre_tokenizer"] or {}
         self.by_word = (kind["model"]["type"] == "BPE" and not kind["normalizer"] and split.get("type") == "ByteLevel"
@@ -149,11 +158,12 @@ class Encoder(dict):
         if self.size > _KNOWN:
             self.clear()
             self.size = len(word)
-        self[word] = found = self.whole(word)
+        tokenizer = self.one_word if ONE_WORD.fullmatch(word) else self.tokenizer
+        self[word] = found = self.whole(word, tokenizer)
         return found
 
-    def whole(self, text: str) -> bytes:
-        return np.array(self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, dtype="<u4").tobytes()
+    def whole(self, text: str, tokenizer=None) -> bytes:
+        return _bytes((tokenizer or self.tokenizer).encode(text, add_special_tokens=False).ids)
 
     def encode(self, text: str) -> bytes:
         return b"".join(map(self.__getitem__, PARTS.findall(text))) if self.by_word else self.whole(text)
@@ -182,7 +192,7 @@ def write_tokens(docs: DataFrame, folder: str | None = None, vocabulary: str | N
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         task, encoder, number = TaskContext.get().partitionId(), _encoder(file), 0
-        ids, parts, size, end = [], [], 0, np.array(end_id, dtype="<u4").tobytes()
+        ids, parts, size, end = [], [], 0, _bytes([end_id])
 
         def finished() -> pa.RecordBatch:
             path = posixpath.join(folder, f"{task:06d}-{number:04d}-{uuid.uuid4().hex}.tokens")
