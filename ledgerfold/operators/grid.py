@@ -35,9 +35,14 @@ def clean_sheet_name(c: Column | str = "sheet") -> Column:
     return X.normalize_identifier(c)
 
 
+def year_sheet(pattern: str = R.YEAR_SHEET_PATTERN) -> Column:
+    """Whether the cleaned name of ``sheet`` matches ``pattern`` (default: starts with a digit)."""
+    return clean_sheet_name("sheet").rlike(pattern)
+
+
 def select_sheets(grid: DataFrame, pattern: str = R.YEAR_SHEET_PATTERN) -> DataFrame:
     """Rows of sheets whose cleaned name matches ``pattern`` (default: starts with a digit)."""
-    return grid.filter(clean_sheet_name("sheet").rlike(pattern))
+    return grid.filter(year_sheet(pattern))
 
 
 def header_rows(grid: DataFrame, rows: int) -> DataFrame:

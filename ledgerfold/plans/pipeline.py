@@ -4,7 +4,7 @@
 the extracted rows (cutting the lineage, so each of the several outputs reads
 stored rows instead of re-running the extraction), then writes:
 
-- one headed TSV file per year sheet, named by its cleaned sheet name;
+- one headed TSV file per year sheet, in a folder named by its cleaned sheet name;
 - one combined, de-duplicated TSV table per yearly layout, tagged with the year;
 - the classified treatment table as headed CSV files;
 - optionally, the classified table into a database table (truncate and load).

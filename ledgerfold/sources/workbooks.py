@@ -2,10 +2,9 @@
 
 Input is a DataFrame of raw files (``path``, ``modification_time``,
 ``content``), such as ``spark.read.format("binaryFile")`` gives or a table of
-stored workbooks. Decoding runs on the executors through ``mapInArrow``: each
-task opens its own workbooks (a zip of XML members) with the standard
-library and streams the sheet XML, so work spreads over as many tasks as
-there are input partitions and no workbook passes through the driver.
+stored workbooks. Python only takes the filled cells out of the sheets' XML, in bounded
+batches (``decode_workbooks``). Spark does the rest (``grid``): it looks up shared strings, converts dates,
+and builds the rows, so a workbook's rows are spread over tasks and blank cells cost nothing until then.
 
 Cell texts follow common spreadsheet-reader conventions:
 
@@ -19,27 +18,27 @@ Cell texts follow common spreadsheet-reader conventions:
 Rows are numbered from the sheet's own row numbers (0-based); rows missing
 between data rows come out all-NULL, trailing blank rows are dropped and every
 row is padded with NULLs to the sheet's widest row. A file that cannot be
-decoded yields one row carrying its error instead of grid rows.
+decoded gives its error and no cells.
 """
 
 from __future__ import annotations
 
-import datetime as _dt
 import io
 import posixpath
 import re
+import tempfile
 import zipfile
 from collections.abc import Iterator
 from decimal import Decimal
+from functools import cached_property
 from xml.etree import ElementTree as ET
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import (ArrayType, IntegerType, LongType, StringType, StructField, StructType,
-                               TimestampType)
 
 from ..functions import rules as R
+from ..operators.tables import broadcast_if_small
 
 _MAIN = "{http://schemas.openxmlformats.org/spreadsheetml/2006/main}"
 _REL = "{http://schemas.openxmlformats.org/officeDocument/2006/relationships}"
@@ -50,23 +49,16 @@ _DATE_FORMAT_IDS = frozenset([*range(14, 23), *range(27, 37), *range(45, 48), *r
 _DATE_CODE = re.compile(r"[dmyhs]", re.IGNORECASE)
 _FORMAT_NOISE = re.compile(r'"[^"]*"|\[[^\]]*\]|\\.|_.|\*.')
 _CELL_REF = re.compile(r"([A-Z]+)")
+_DAYS = range(-693_593, 2_958_466)  # serial dates of the years 1 to 9999
 
-GRID_SCHEMA = StructType([
-    StructField("source", StringType(), False),
-    StructField("modified_at", TimestampType(), True),
-    StructField("sheet_index", IntegerType(), True),
-    StructField("sheet", StringType(), True),
-    StructField("row_index", LongType(), True),
-    StructField("cells", ArrayType(StringType(), True), True),
-    StructField("error", StringType(), True),
-])
-
-SHEETS_SCHEMA = StructType([
-    StructField("source", StringType(), False),
-    StructField("sheet_index", IntegerType(), True),
-    StructField("sheet", StringType(), True),
-    StructField("error", StringType(), True),
-])
+# What a decoded row is: a cell's text, a reference to a shared string, a date in one of
+# the two date systems, an error cell, a shared string, or the reason why a file has no cells.
+TEXT, SHARED, DATE_1900, DATE_1904, ERROR, STRING, FAILURE = "text", "shared", "date 1900", "date 1904", "error", "string", "failure"
+CELLS = ("source string, modified_at timestamp, sheet_index int, sheet string, row_index long, position int, "
+         "kind string, number double, value string")
+_BATCH = 1 << 15  # cells passed on at once
+_IN_MEMORY = 1 << 24  # bytes of a workbook's cells that wait in memory, before a temporary file takes them
+CATALOGUE_ROWS = 100_000  # of workbooks whose chosen sheets are broadcast
 
 
 def _column_number(ref: str) -> int:
@@ -81,131 +73,100 @@ def _is_date_format(code: str) -> bool:
 
 
 class _Workbook:
-    """The parts of one workbook needed to list and decode its sheets."""
+    """The parts of one workbook; only those asked for are read."""
 
     def __init__(self, content: bytes):
         self.zip = zipfile.ZipFile(io.BytesIO(content))
-        names = set(self.zip.namelist())
-        book_path = self._main_part(names)
-        base = posixpath.dirname(book_path)
-        rels = self._relationships(posixpath.join(base, "_rels", posixpath.basename(book_path) + ".rels"),
-                                   base, names)
-        book = ET.fromstring(self.zip.read(book_path))
+        self.names = set(self.zip.namelist())
+        path = self._main_part()
+        self.base = posixpath.dirname(path)
+        self.rels = self._relationships(posixpath.join(self.base, "_rels", posixpath.basename(path) + ".rels"))
+        book = ET.fromstring(self.zip.read(path))
         pr = book.find(f"{_MAIN}workbookPr")
-        self.date1904 = pr is not None and pr.get("date1904", "0").lower() in ("1", "true")
-        self.sheets = []
-        for el in book.iter(f"{_MAIN}sheet"):
-            self.sheets.append((el.get("name"), rels.get(el.get(f"{_REL}id"))))
-        self.shared = self._shared_strings(rels, base, names)
-        self.date_styles = self._date_styles(rels, names)
-
-    def _main_part(self, names) -> str:
-        if "_rels/.rels" in names:
+        self.date_kind = DATE_1904 if pr is not None and pr.get("date1904", "0").lower() in ("1", "true") else DATE_1900
+        self.sheets = [(el.get("name"), self.rels.get(el.get(f"{_REL}id"))) for el in book.iter(f"{_MAIN}sheet")]
+
+    def _main_part(self) -> str:
+        if "_rels/.rels" in self.names:
             for rel in ET.fromstring(self.zip.read("_rels/.rels")).iter(f"{_PKG_REL}Relationship"):
                 if rel.get("Type", "").endswith("/officeDocument"):
                     return rel.get("Target").lstrip("/")
         return "xl/workbook.xml"
 
-    def _relationships(self, rels_path: str, base: str, names) -> dict:
+    def _relationships(self, path: str) -> dict:
         out = {}
-        if rels_path in names:
-            for rel in ET.fromstring(self.zip.read(rels_path)).iter(f"{_PKG_REL}Relationship"):
+        if path in self.names:
+            for rel in ET.fromstring(self.zip.read(path)).iter(f"{_PKG_REL}Relationship"):
                 target = rel.get("Target", "")
-                path = target.lstrip("/") if target.startswith("/") else posixpath.normpath(
-                    posixpath.join(base, target))
-                out[rel.get("Id")] = path
-                out.setdefault("type:" + rel.get("Type", "").rsplit("/", 1)[-1], path)
+                part = target.lstrip("/") if target.startswith("/") else posixpath.normpath(posixpath.join(self.base, target))
+                out[rel.get("Id")] = part
+                out.setdefault("type:" + rel.get("Type", "").rsplit("/", 1)[-1], part)
         return out
 
-    def _shared_strings(self, rels, base, names) -> list[str]:
-        path = rels.get("type:sharedStrings") or posixpath.join(base, "sharedStrings.xml")
-        if path not in names:
-            return []
-        return [_text_of(si) for si in ET.fromstring(self.zip.read(path)).iter(f"{_MAIN}si")]
-
-    def _date_styles(self, rels, names) -> set[int]:
-        path = rels.get("type:styles") or "xl/styles.xml"
-        if path not in names:
+    def _elements(self, part: str | None, tag: str) -> Iterator[ET.Element]:
+        """The elements of one kind in a part, each freed once it was used."""
+        if part in self.names:
+            with self.zip.open(part) as data:
+                for _, el in ET.iterparse(data):
+                    if el.tag == _MAIN + tag:
+                        yield el
+                        el.clear()
+
+    def strings(self) -> Iterator[str]:
+        """The strings that cells refer to by their place."""
+        part = self.rels.get("type:sharedStrings") or posixpath.join(self.base, "sharedStrings.xml")
+        return map(_text_of, self._elements(part, "si"))
+
+    @cached_property
+    def date_styles(self) -> set[int]:
+        path = self.rels.get("type:styles") or "xl/styles.xml"
+        if path not in self.names:
             return set()
         root = ET.fromstring(self.zip.read(path))
-        custom = {}
-        fmts = root.find(f"{_MAIN}numFmts")
-        if fmts is not None:
-            for f in fmts.iter(f"{_MAIN}numFmt"):
-                custom[int(f.get("numFmtId"))] = f.get("formatCode", "")
-        out = set()
-        xfs = root.find(f"{_MAIN}cellXfs")
-        if xfs is not None:
-            for i, xf in enumerate(xfs.iter(f"{_MAIN}xf")):
-                fid = int(xf.get("numFmtId", "0"))
-                if fid in custom:
-                    if _is_date_format(custom[fid]):
-                        out.add(i)
-                elif fid in _DATE_FORMAT_IDS:
-                    out.add(i)
-        return out
-
-    def serial_to_text(self, serial: float) -> str:
-        if self.date1904:
-            epoch = _dt.datetime(1904, 1, 1)
-        elif serial < 60:
-            epoch = _dt.datetime(1899, 12, 31)
-        else:
-            epoch = _dt.datetime(1899, 12, 30)
-        millis = round(serial * 86_400_000)
-        return (epoch + _dt.timedelta(milliseconds=millis)).strftime("%Y-%m-%d %H:%M:%S")
-
-    def rows(self, part: str | None) -> Iterator[tuple[int, list]]:
-        """(row number, [(column, text or None)]) for each row element of a sheet."""
-        if part is None or part not in self.zip.namelist():
-            return
-        with self.zip.open(part) as fh:
-            next_row = 0
-            for _, el in ET.iterparse(fh):
-                if el.tag != f"{_MAIN}row":
-                    continue
-                r = el.get("r")
-                number = int(r) - 1 if r else next_row
-                next_row = number + 1
-                cells = []
-                next_col = 0
-                for c in el.iter(f"{_MAIN}c"):
-                    ref = c.get("r")
-                    m = _CELL_REF.match(ref) if ref else None
-                    col = _column_number(m.group(1)) if m else next_col
-                    next_col = col + 1
-                    cells.append((col,) + self._cell(c))
-                el.clear()
-                yield number, cells
-
-    def _cell(self, c) -> tuple[bool, str | None]:
-        """(present, text): present is False for a cell with no value at all."""
-        kind = c.get("t", "n")
-        v = c.find(f"{_MAIN}v")
+        custom = {int(f.get("numFmtId")): f.get("formatCode", "") for f in root.iterfind(f"{_MAIN}numFmts/{_MAIN}numFmt")}
+        formats = [int(xf.get("numFmtId", "0")) for xf in root.iterfind(f"{_MAIN}cellXfs/{_MAIN}xf")]
+        return {i for i, f in enumerate(formats) if (_is_date_format(custom[f]) if f in custom else f in _DATE_FORMAT_IDS)}
+
+    def cells(self, part: str | None) -> Iterator[tuple]:
+        """(row, position, kind, number, value) of each cell that is not blank."""
+        next_row = 0
+        for row in self._elements(part, "row"):
+            number = int(row.get("r")) - 1 if row.get("r") else next_row
+            next_row, next_position = number + 1, 0
+            for c in row.iter(f"{_MAIN}c"):
+                found = _CELL_REF.match(c.get("r") or "")
+                position = _column_number(found.group(1)) if found else next_position
+                next_position = position + 1
+                held = self._value(c)
+                if held:
+                    yield (number, position, *held)
+
+    def _value(self, c: ET.Element) -> tuple | None:
+        kind, v = c.get("t", "n"), c.find(f"{_MAIN}v")
         if kind == "inlineStr":
-            node = c.find(f"{_MAIN}is")
-            return (node is not None, _text_of(node) if node is not None else None)
+            text = _text_of(c.find(f"{_MAIN}is"))
+            return (TEXT, None, text) if text else None
         if v is None or v.text is None:
-            return (False, None)
-        raw = v.text
+            return None
         if kind == "s":
-            return (True, self.shared[int(raw)])
+            return SHARED, float(int(v.text)), None
         if kind in ("str", "d"):
-            return (True, raw)
+            return TEXT, None, v.text
         if kind == "b":
-            return (True, "True" if raw.strip() in ("1", "true") else "False")
+            return TEXT, None, "True" if v.text.strip() in ("1", "true") else "False"
         if kind == "e":
-            return (True, None)
-        number = float(raw)
-        style = c.get("s")
-        if style is not None and int(style) in self.date_styles:
-            return (True, self.serial_to_text(number))
-        return (True, _number_text(number))
+            return ERROR, None, None
+        number = float(v.text)
+        if int(c.get("s") or -1) in self.date_styles:
+            if int(number) not in _DAYS:
+                raise ValueError(f"{number} is no date")
+            return self.date_kind, number, None
+        return TEXT, None, _number_text(number)
 
 
-def _text_of(node) -> str:
+def _text_of(node: ET.Element | None) -> str:
     """Plain text, or the runs of rich text; phonetic hints beside them are no part of it."""
-    parts = node.findall(f"{_MAIN}t") + node.findall(f"{_MAIN}r/{_MAIN}t")
+    parts = [] if node is None else node.findall(f"{_MAIN}t") + node.findall(f"{_MAIN}r/{_MAIN}t")
     return "".join(x.text or "" for x in parts)
 
 
@@ -214,85 +175,112 @@ def _number_text(x: float) -> str:
     return format(Decimal(repr(x)), "f").removesuffix(".0")
 
 
-def decode_grid(content: bytes, tokens=R.MISSING_TOKENS) -> Iterator[tuple[int, str, int, list]]:
-    """(sheet_index, sheet, row_index, cells) for every kept row of every sheet."""
-    book = _Workbook(content)
-    missing = frozenset(tokens)
+def _decoded(book: _Workbook, wanted) -> Iterator[tuple]:
+    """(sheet_index, sheet, row_index, position, kind, number, value) of the wanted sheets' cells and the shared strings."""
+    referred = False
     for index, (name, part) in enumerate(book.sheets):
-        rows = []
-        width = 0
-        for number, cells in book.rows(part):
-            present = [c for c in cells if c[1] and c[2] != ""]
-            if not present:
+        if wanted is None or index in wanted:
+            for cell in book.cells(part):
+                referred = referred or cell[2] == SHARED
+                yield (index, name, *cell)
+    if referred:
+        for place, text in enumerate(book.strings()):
+            yield None, None, None, None, STRING, float(place), text
+
+
+_SCHEMA = pa.schema([("source", pa.string()), ("modified_at", pa.timestamp("us", tz="UTC")), ("sheet_index", pa.int32()), ("sheet", pa.string()),
+                     ("row_index", pa.int64()), ("position", pa.int32()), ("kind", pa.string()), ("number", pa.float64()), ("value", pa.string())])
+
+
+def _batches(path: str, modified_at, rows: Iterator[tuple]) -> Iterator[pa.RecordBatch]:
+    while held := [row for _, row in zip(range(_BATCH), rows)]:
+        columns = [[path] * len(held), [modified_at] * len(held), *zip(*held)]
+        yield pa.RecordBatch.from_arrays([pa.array(c, type=f.type) for c, f in zip(columns, _SCHEMA)], schema=_SCHEMA)
+
+
+def _decode(files: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for path, modified_at, content, wanted in (row.values() for batch in files for row in batch.to_pylist()):
+        # A workbook gives all of its cells or none, so they wait until its last one is read.
+        with tempfile.SpooledTemporaryFile(_IN_MEMORY) as waiting:
+            try:
+                with pa.ipc.new_stream(waiting, _SCHEMA) as stream:
+                    for batch in _batches(path, modified_at, _decoded(_Workbook(content), wanted)):
+                        stream.write_batch(batch)
+            except Exception as error:  # an unreadable file is reported, not fatal
+                yield from _batches(path, modified_at, iter([(None, None, None, None, FAILURE, None, f"{type(error).__name__}: {error}")]))
                 continue
-            row_width = max(c[0] for c in present) + 1
-            width = max(width, row_width)
-            rows.append((number, present))
-        rows.sort(key=lambda r: r[0])
-        if not rows:
+            waiting.seek(0)
+            yield from pa.ipc.open_stream(waiting)
+
+
+def _list(files: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for path, content in (row.values() for batch in files for row in batch.to_pylist()):
+        try:
+            names = [name for name, _ in _Workbook(content).sheets]
+        except Exception:  # decode_workbooks reports it
             continue
-        last = rows[-1][0]
-        by_number = {n: cs for n, cs in rows}
-        for number in range(last + 1):
-            out = [None] * width
-            for col, _, text in by_number.get(number, ()):
-                if col < width and text and text not in missing:
-                    out[col] = text
-            yield index, name, number, out
-
-
-def _grid_batches(batches: Iterator[pa.RecordBatch], tokens) -> Iterator[pa.RecordBatch]:
-    schema = pa.schema([
-        ("source", pa.string()), ("modified_at", pa.timestamp("us", tz="UTC")),
-        ("sheet_index", pa.int32()), ("sheet", pa.string()), ("row_index", pa.int64()),
-        ("cells", pa.list_(pa.string())), ("error", pa.string())])
-    for batch in batches:
-        cols = batch.to_pydict()
-        for path, mtime, content in zip(cols["path"], cols["modification_time"], cols["content"]):
-            try:  # a workbook gives all of its rows or none
-                rows = [(path, mtime, *row, None) for row in decode_grid(content, tokens)]
-            except Exception as exc:  # an unreadable file is reported, not fatal
-                rows = [(path, mtime, None, None, None, None, f"{type(exc).__name__}: {exc}")]
-            for start in range(0, len(rows), 4096):
-                columns = zip(*rows[start:start + 4096])
-                yield pa.RecordBatch.from_arrays([pa.array(c, type=f.type) for c, f in zip(columns, schema)], schema=schema)
-
-
-def _sheet_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    schema = pa.schema([("source", pa.string()), ("sheet_index", pa.int32()), ("sheet", pa.string()),
-                        ("error", pa.string())])
-    for batch in batches:
-        cols = batch.to_pydict()
-        rows = []
-        for path, content in zip(cols["path"], cols["content"]):
-            try:
-                book = _Workbook(content)
-                rows.extend((path, i, name, None) for i, (name, _) in enumerate(book.sheets))
-            except Exception as exc:  # an unreadable file is reported, not fatal
-                rows.append((path, None, None, f"{type(exc).__name__}: {exc}"))
-        yield pa.RecordBatch.from_pylist([dict(zip(schema.names, r)) for r in rows], schema=schema)
+        yield pa.RecordBatch.from_arrays([pa.array([path] * len(names), pa.string()), pa.array(range(len(names)), pa.int32()), pa.array(names, pa.string())],
+                                         names=["source", "sheet_index", "sheet"])
 
 
-def decode_workbooks(files: DataFrame, tokens=R.MISSING_TOKENS) -> DataFrame:
-    """Grid rows of every sheet of every workbook, plus one error row per undecodable file.
+def list_sheets(files: DataFrame) -> DataFrame:
+    """One row per declared sheet, in workbook order, from each workbook's directory alone; unreadable files give none."""
+    return files.select("path", "content").mapInArrow(_list, "source string, sheet_index int, sheet string")
 
-    Output: source, modified_at, sheet_index, sheet, row_index, cells, error.
-    """
-    raw = files.select("path", "modification_time", "content")
-    return raw.mapInArrow(lambda it: _grid_batches(it, tokens), GRID_SCHEMA)
 
+def decode_workbooks(files: DataFrame, keep: Column | None = None) -> DataFrame:
+    """The filled cells of every workbook, its shared strings and the errors of unreadable files, in the columns ``CELLS``.
 
-def read_workbooks(files: DataFrame, tokens=R.MISSING_TOKENS) -> DataFrame:
-    """The decoded grid: source, modified_at, sheet_index, sheet, row_index, cells."""
-    return decode_workbooks(files, tokens).filter(F.col("error").isNull()).drop("error")
+    ``keep`` is a condition on ``sheet``, the sheet's name; the XML of other sheets is never read.
+    The result is checkpointed, as ``grid`` and ``undecodable`` both read it.
+    """
+    raw = files.select("path", "modification_time", "content")
+    if keep is None:
+        raw = raw.withColumn("wanted", F.lit(None).cast("array<int>"))
+    else:
+        chosen = list_sheets(files).filter(keep).groupBy(F.col("source").alias("path")).agg(F.collect_set("sheet_index").alias("wanted"))
+        raw = raw.join(broadcast_if_small(chosen, CATALOGUE_ROWS), "path", "left").select(*raw.columns, F.coalesce("wanted", F.array().cast("array<int>")).alias("wanted"))
+    return raw.mapInArrow(_decode, CELLS).checkpoint(eager=True)
+
+
+def _date_text(serial: Column, first_day: Column) -> Column:
+    millis = F.rint(serial * 86_400_000).cast("long")
+    days = F.floor(millis / 86_400_000).cast("int")
+    time = F.make_dt_interval(days, F.lit(0), F.lit(0), ((millis - days.cast("long") * 86_400_000) / 1000).cast("decimal(18,6)"))
+    return F.substring((first_day + time).cast("string"), 1, 19)
+
+
+def grid(decoded: DataFrame, tokens=R.MISSING_TOKENS) -> DataFrame:
+    """Sheet rows from decoded cells: source, modified_at, sheet_index, sheet, row_index, cells."""
+    strings = decoded.filter(F.col("kind") == STRING).select("source", "number", F.col("value").alias("text"))
+    shared = decoded.filter(F.col("kind") == SHARED).join(strings, ["source", "number"])
+    day = lambda text: F.lit(text).cast("timestamp_ntz")
+    # Serial 60 of the 1900 system is a day that never was.
+    first_day = F.when(F.col("kind") == DATE_1904, day("1904-01-01")).when(F.col("number") < 60, day("1899-12-31")).otherwise(day("1899-12-30"))
+    text = F.when(F.col("kind").isin(DATE_1900, DATE_1904), _date_text(F.col("number"), first_day)).otherwise(F.col("value"))
+    other = decoded.filter(~F.col("kind").isin(STRING, SHARED, FAILURE)).withColumn("text", text)
+    sheet = ["source", "modified_at", "sheet_index", "sheet"]
+    cell = F.struct("position", F.when(~F.col("text").isin(*tokens), F.col("text")).alias("text"))
+    rows = shared.select(*other.columns).union(other).filter((F.col("kind") == ERROR) | (F.col("text") != "")).groupBy(*sheet, "row_index").agg(
+        F.array_sort(F.collect_list(cell)).alias("filled"))
+    # A sheet has 1,048,576 rows at most.
+    own = Window.partitionBy("source", "sheet_index")
+    blank = lambda n: F.array_repeat(F.lit(None).cast("string"), n)
+    cells = F.aggregate("filled", F.array().cast("array<string>"),
+                        lambda row, c: F.concat(F.slice(row, 1, c.position), blank(c.position - F.size(row)), F.array(c.text)))
+    placed = rows.select(*sheet, "row_index", cells.alias("cells"),
+                         F.coalesce(F.lag("row_index").over(own.orderBy("row_index")) + 1, F.lit(0)).alias("first"))
+    placed = placed.withColumn("width", F.max(F.size("cells")).over(own))
+    each = placed.select("*", F.explode(F.sequence("first", "row_index")).alias("at"))
+    padded = F.when(F.col("at") == F.col("row_index"), F.concat("cells", blank(F.col("width") - F.size("cells")))).otherwise(blank(F.col("width")))
+    return each.select(*sheet, F.col("at").alias("row_index"), padded.alias("cells"))
+
+
+def read_workbooks(files: DataFrame, keep: Column | None = None, tokens=R.MISSING_TOKENS) -> DataFrame:
+    """The grid of every sheet, or of those that fit ``keep``, of every readable workbook."""
+    return grid(decode_workbooks(files, keep), tokens)
 
 
 def undecodable(decoded: DataFrame) -> DataFrame:
     """Paths of files that could not be decoded, with the reason."""
-    return decoded.filter(F.col("error").isNotNull()).select(F.col("source").alias("path"), "error")
-
-
-def list_sheets(files: DataFrame) -> DataFrame:
-    """One row per declared sheet, in workbook order; unreadable files give none."""
-    out = files.select("path", "content").mapInArrow(_sheet_batches, SHEETS_SCHEMA)
-    return out.filter(F.col("error").isNull()).drop("error")
+    return decoded.filter(F.col("kind") == FAILURE).select(F.col("source").alias("path"), F.col("value").alias("error"))

@@ -9,6 +9,7 @@ import zipfile
 from pyspark.sql import functions as F
 
 from support import as_bag, spark_bag
+from ledgerfold.operators import grid as G
 from ledgerfold.plans import curate, registers, workbooks
 from ledgerfold.plans import files as FL
 from ledgerfold.plans.reports import combine_recent_years
@@ -64,10 +65,17 @@ SHEET = (
 )
 
 
-def test_decode_grid_exact():
+def decoded_rows(spark, content: bytes, keep=None) -> list:
+    """(sheet_index, sheet, row_index, cells) of one workbook, in order."""
+    files = spark.createDataFrame([("/in/w.xlsx", None, bytearray(content))], "path string, modification_time timestamp, content binary")
+    rows = W.read_workbooks(files, keep).orderBy("sheet_index", "row_index").collect()
+    return [(r.sheet_index, r.sheet, r.row_index, r.cells) for r in rows]
+
+
+def test_decode_grid_exact(spark):
     content = make_workbook([("2020", SHEET), ("Empty", ""), ("Summary", f'<row r="1">{_inline("A1", "x")}</row>')],
                             shared=("Name", "Zed"))
-    got = list(W.decode_grid(content))
+    got = decoded_rows(spark, content)
     assert got == [
         (0, "2020", 0, ["Date", "Name", "Age", None]),
         (0, "2020", 1, ["2023-03-15 00:00:00", "Zed", "61", "2.5"]),
@@ -78,9 +86,37 @@ def test_decode_grid_exact():
     ]
 
 
-def test_decode_1904_dates():
+def test_decode_1904_dates(spark):
     content = make_workbook([("S", '<row r="1"><c r="A1" s="1"><v>0</v></c></row>')], date1904=True)
-    assert list(W.decode_grid(content)) == [(0, "S", 0, ["1904-01-01 00:00:00"])]
+    assert decoded_rows(spark, content) == [(0, "S", 0, ["1904-01-01 00:00:00"])]
+
+
+def test_a_stray_value_in_the_last_column_is_one_more_cell(spark):
+    rows = "".join(f'<row r="{i}">{_inline(f"A{i}", "x")}</row>' for i in range(1, 301))
+    content = make_workbook([("2020", rows + '<row r="400"><c r="XFD400"><v>7</v></c></row>')])
+    assert sum(1 for _ in W._decoded(W._Workbook(content), None)) == 301
+    got = decoded_rows(spark, content)
+    assert len(got) == 400 and {len(cells) for *_, cells in got} == {16_384}
+    assert got[0][3][:2] == ["x", None] and got[399][3][-2:] == [None, "7"] and set(got[350][3]) == {None}
+
+
+def test_sheets_left_out_by_the_filter_are_never_read(spark):
+    # The made-up address sheet is broken, so that reading it would fail.
+    content = make_workbook([("2020", SHEET), ("Addresses", "<row"), (" 2019", SHEET)], shared=("Name", "Zed"))
+    assert decoded_rows(spark, content) == []
+    assert {(i, name) for i, name, *_ in decoded_rows(spark, content, G.year_sheet())} == {(0, "2020"), (2, " 2019")}
+
+
+def test_publishing_workbooks_replaces_files_and_reports_broken_ones(spark, sf_dir, tmp_path):
+    files = spark.read.parquet(os.path.join(sf_dir, "workbook_files.parquet"))
+    # Made-up broken file: bytes that are not a zip archive.
+    broken = files.limit(1).withColumns({"path": F.lit("/in/broken.xlsx"), "content": F.lit(b"oops")})
+    for _ in range(2):
+        curated, failed = workbooks.publish_workbooks(files.union(broken), str(tmp_path / "csv"))
+    assert [r.path for r in failed.collect()] == ["/in/broken.xlsx"]
+    as_text = curated.select(*[F.col(c).cast("string") for c in curated.columns])
+    assert spark_bag(D.read_headed(spark, str(tmp_path / "csv"), ",")) == spark_bag(as_text)
+    assert spark_bag(curated) == spark_bag(registers.curate_grid(W.read_workbooks(files)))
 
 
 def test_workbook_jobs_report_broken_files_and_list_sheets(spark):
@@ -154,19 +190,20 @@ def test_per_sheet_files_read_back_exactly(spark, sf_dir):
     assert as_bag(back.columns) == as_bag(names)
 
 
-def test_numbers_and_rich_text_of_cells():
+def test_numbers_and_rich_text_of_cells(spark):
     texts = {1e-05: "0.00001", 1e16: "10000000000000000", 2.5: "2.5", -3.0: "-3", 0.1: "0.1", 1.5e300: "15" + "0" * 299}
     assert {x: W._number_text(x) for x in texts} == texts
     hinted = '<row r="1"><c r="A1" t="inlineStr"><is><r><t>Na</t></r><r><t>me</t></r><rPh sb="0" eb="2"><t>hint</t></rPh></is></c></row>'
-    assert [r[3] for r in W.decode_grid(make_workbook([("2020", hinted)]))] == [["Name"]]
+    assert [r[3] for r in decoded_rows(spark, make_workbook([("2020", hinted)]))] == [["Name"]]
 
 
 def test_a_workbook_broken_after_many_rows_gives_only_its_error(spark):
     good = "".join(f'<row r="{i}"><c r="A{i}"><v>{i}</v></c></row>' for i in range(1, 5001))
     rows = [("/bad.xlsx", None, make_workbook([("2020", good), ("2021", "<row")])), ("/good.xlsx", None, make_workbook([("2020", good)]))]
     files = spark.createDataFrame(rows, "path string, modification_time timestamp, content binary")
-    got = {(r.source, r.error is None): r["count"] for r in W.decode_workbooks(files).groupBy("source", "error").count().collect()}
-    assert got == {("/bad.xlsx", False): 1, ("/good.xlsx", True): 5000}
+    decoded = W.decode_workbooks(files)
+    assert [r.path for r in W.undecodable(decoded).collect()] == ["/bad.xlsx"]
+    assert {r.source: r["count"] for r in W.grid(decoded).groupBy("source").count().collect()} == {"/good.xlsx": 5000}
 
 
 def test_every_column_of_a_wide_file_is_read(spark, tmp_path):
@@ -191,6 +228,7 @@ def test_narrow_year_sheets_are_filled_and_written_one_file_each(spark, tmp_path
     assert [r.cells for r in filled] == [["d1", "Ann"], ["d1", "Bo"], ["d2", "Bo"]]
     report = FL.tsv_sink_per_sheet(spark, str(tmp_path)).collect()
     assert {(r.source, r.sheet): r.n_rows for r in report} == {("/w.xlsx", " 2019"): 3, ("/w.xlsx", "2019"): 2}
+    assert {os.path.basename(os.path.dirname(r.path)) for r in report} == {"name=2019"}
 
 
 def test_published_outputs_are_replaced_by_a_second_run(spark, small_dir, tmp_path):
