@@ -13,8 +13,9 @@ SYMBOLS = re.compile(r"[#*$%&|<>]")
 MIN_WORDS = 50
 MAX_LOST = 0.5  # of a document's words, in lines that fail a rule
 
-# Marks that end a sentence, and what may close after them.
-SENTENCE_END = re.compile(r"""[.!?…:;。！？]["'”’»)\]]*\s*$""")
+# Marks that end a sentence, with those of Hindi, Urdu, Arabic, Armenian, Ethiopic, Burmese and Khmer, and what may close after them.
+# Thai and Lao (U+0E00 to U+0EFF) end sentences without a mark.
+SENTENCE_END = re.compile(r"""(?:[.!?…:;。！？।॥۔؟։።။៕]["'”’»)\]]*|[\u0E00-\u0EFF])\s*$""")
 # A word that carries a run of shouting or symbol marks.
 MARKED_WORD = re.compile(rb"(?:[!?]{2}|[#*$%&|<>]{2})")
 SEPARATOR_WORDS = {b"|", b">", "»".encode(), "›".encode(), "·".encode(), "•".encode()}
@@ -26,10 +27,14 @@ BOILERPLATE = re.compile(r"all rights reserved|privacy policy|cookie policy|uses
                          r"lorem ipsum|subscribe to our newsletter|click here to", re.I)
 MENU_WORDS = 8  # a menu line is at most so long
 SHORT_LINE = 3  # headings and list items of up to so many words need no punctuation
+WRAPPED = 40  # characters that a line has at least if its sentence goes on in the next
 
 
-def line_fault(line: str) -> str | None:
-    """The first rule that a line breaks: punctuation, navigation or boilerplate; None for a clean one."""
+def line_fault(line: str, following: str = "") -> str | None:
+    """The first rule that a line breaks: punctuation, navigation or boilerplate; None for a clean one.
+
+    A long line needs no punctuation at its end if the ``following`` line goes on in lower case, as in text wrapped at a fixed width.
+    """
     words = line.encode("utf-8", "surrogatepass").split()
     if not words:
         return None
@@ -41,7 +46,8 @@ def line_fault(line: str) -> str | None:
         return "boilerplate"
     if 4 * sum(MARKED_WORD.search(w) is not None for w in words) > len(words):
         return "punctuation"
-    if len(words) > SHORT_LINE and not SENTENCE_END.search(line):
+    goes_on = len(line) >= WRAPPED and following[:1].islower()
+    if len(words) > SHORT_LINE and not goes_on and not SENTENCE_END.search(line):
         return "punctuation"
     return None
 
@@ -71,8 +77,8 @@ def measure(text: str | None) -> tuple:
     failed = len(words) < MIN_WORDS or 100 * repeated > 50 * len(words)
     faults = Counter()
     clean = []
-    for line in lines:
-        fault = line_fault(line)
+    for line, following in zip(lines, [*lines[1:], ""]):
+        fault = line_fault(line, following)
         if fault:
             faults[fault] += len(line.encode("utf-8", "surrogatepass").split())
         else:
