@@ -179,14 +179,19 @@ def test_every_licence_sentence_has_a_trigger():
     assert all(TRIGGERS.search(re.sub(r"[\\(?:)|]", " ", pattern)) for name, pattern in SENTENCES if name not in examples)
 
 
-def test_other_scripts_and_wrapped_prose_are_kept_and_menus_go():
+def test_lines_of_other_scripts_and_wrapped_prose_are_clean_and_menus_are_not():
     import textwrap
 
-    # Made-up texts; each has more than the least number of words.
+    def lost(text: str) -> float:
+        """The share of a text's words that stand in lines that break a rule."""
+        words, *_, punctuation, navigation, boilerplate, _ = text_rules.measure(text)
+        return (punctuation + navigation + boilerplate) / words
+
+    # Made-up texts of like sentences.
     number = "alpha beta gamma delta epsilon zeta eta theta iota kappa lambda mu nu xi omicron pi rho sigma tau upsilon".split()
     prose = " ".join(f"the {a} of the {b} was seen near {a}{b}, and nobody there could say why." for a, b in zip(number, number[1:]))
     texts = {"hindi": "\n".join(f"यह {w} एक छोटा वाक्य है।" for w in number), "urdu": "\n".join(f"یہ {w} ایک چھوٹا جملہ ہے۔" for w in number),
              "thai": "\n".join(f"นี่คือ {w} ประโยค สั้น ๆ ใน ภาษา ไทย" for w in number), "wrapped": textwrap.fill(prose, 72)}
-    assert {name: text_rules.measure(text)[6] for name, text in texts.items()} == dict.fromkeys(texts, True)
+    assert {name: lost(text) for name, text in texts.items()} == dict.fromkeys(texts, 0)
     menu = "\n".join(f"Home {a} {b} Products Services" for a, b in zip(number, number[1:]))
-    assert not text_rules.measure(menu)[6]
+    assert lost(menu) == 1
