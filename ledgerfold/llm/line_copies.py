@@ -1,8 +1,9 @@
 """Fuzzy line de-duplication: MinHash buckets, SimHash, edit similarity, one occurrence per group.
 
 Lines that share a template meet in the same buckets without being copies. A crowded bucket is
-therefore split by further hashes until few lines are left in each part, so that the number of
-comparisons follows the number of lines.
+therefore first split by further hashes until few lines are left in each part. That finds most of
+its near copies with few comparisons. Lines of the bucket that are in different groups after that
+are then compared with each other, so that no pair that shares a bucket is left out.
 """
 
 from __future__ import annotations
@@ -32,6 +33,7 @@ BROADCAST_ROWS = 500_000
 BUCKETS = 12  # of each line
 SMALLEST = 3  # least hashes that two lines share in a bucket
 CROWD = 8  # a bucket with more lines is split
+_SLICE = 1000  # lines of a crowd that one group of a join compares with the others
 _PART = 5  # bits of a further hash that splits a bucket
 _AHEAD = 8  # words passed over to find where two texts go on alike
 _HELD = 1 << 20  # bytes of lines gathered before they are hashed
@@ -251,7 +253,7 @@ def _bucket_keys() -> Column:
 
 
 def _candidates(nodes: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Pairs ``(a, b)`` of nodes to compare, and the crowds ``(crowd, lead, node)`` that no hash could split.
+    """Pairs ``(a, b)`` of nodes to compare first, ``a < b``, and the members ``(crowd, node)`` of all buckets with more than ``CROWD`` lines.
 
     All lines of a bucket with up to ``CROWD`` lines are paired. A larger bucket is split by one more
     hash at a time, and the lines of the first part that is small enough are paired. Besides, each line
@@ -277,7 +279,28 @@ def _candidates(nodes: DataFrame) -> tuple[DataFrame, DataFrame]:
              .union(few.join(others, "part").filter("node < b").select(F.col("node").alias("a"), "b"))
              .union(members.filter(~small & (F.col("a") != F.col("node"))).select("a", F.col("node").alias("b")))
              .union(placed.filter("crowd.lead < node").select("crowd.lead", "node")))
-    return pairs, placed.filter("small is null").select(F.col("crowd.part").alias("crowd"), "crowd.lead", "node")
+    return pairs, members.filter(~small).select(F.col("key").alias("crowd"), "node")
+
+
+def _in_range(a: str, b: str) -> Column:
+    """Whether two lines, given by the prefixes of their columns, may be near copies by SimHash and length."""
+    shorter, longer = F.least(f"{a}size", f"{b}size"), F.greatest(f"{a}size", f"{b}size")
+    return (F.bit_count(F.col(f"{a}sim").bitwiseXOR(F.col(f"{b}sim"))) <= MAX_BITS) & (shorter >= SIMILARITY * longer - 1e-9)
+
+
+def _apart(crowds: DataFrame, groups: DataFrame, lines: DataFrame) -> DataFrame:
+    """All pairs ``(a, b)`` of a crowd's nodes, ``a < b``, that are in range and not in one group yet.
+
+    ``lines`` has ``node``, ``sim`` and ``size``. The lines of a large crowd are dealt to slices, each of
+    which meets the whole crowd, so that no task has to compare all pairs of a crowd.
+    """
+    members = stored(crowds.join(lines, "node").join(groups, "node", "left").select("crowd", "node", "sim", "size", F.coalesce("root", "node").alias("group")), "crowds")
+    mixed = members.groupBy("crowd").agg(F.ceil(F.count("*") / _SLICE).cast("int").alias("slices"), F.min("group").alias("low"), F.max("group").alias("high"))
+    members = members.join(mixed.filter("low < high").select("crowd", "slices"), "crowd")
+    own = members.withColumn("slice", F.expr("cast(pmod(xxhash64(node), slices) as int)"))
+    other = members.select("crowd", F.explode(F.expr("sequence(0, slices - 1)")).alias("slice"), *[F.col(c).alias(f"other_{c}") for c in ("node", "sim", "size", "group")])
+    pairs = own.join(other, ["crowd", "slice"]).filter((F.col("group") < F.col("other_group")) & _in_range("", "other_"))
+    return pairs.select(F.least("node", "other_node").alias("a"), F.greatest("node", "other_node").alias("b")).distinct()
 
 
 def dedup_lines(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
@@ -306,31 +329,29 @@ def dedup_lines(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") ->
     def in_documents(rows: DataFrame):
         return keyed.id.eqNullSafe(rows.d) & (keyed.text_hash == rows.h)
 
-    def similar(pairs: DataFrame) -> DataFrame:
-        """The pairs whose lines are near copies."""
-        a, b = (distinct.select(F.col("exact").alias(x), F.struct("sim", "size").alias(f"of_{x}")) for x in "ab")
-        shorter, longer = F.least("of_a.size", "of_b.size"), F.greatest("of_a.size", "of_b.size")
-        near = F.bit_count(F.col("of_a.sim").bitwiseXOR(F.col("of_b.sim"))) <= MAX_BITS
-        pairs = stored(pairs.distinct().join(a, "a").join(b, "b").filter(near & (shorter >= SIMILARITY * longer - 1e-9)).select("a", "b"), "pairs")
-        ends = pairs.select(F.explode(F.array("a", "b")).alias("exact")).distinct()
-        wanted = ends.join(distinct, "exact").groupBy(F.col("first.id").alias("d"), F.col("first.text_hash").alias("h")).agg(
-            F.collect_list(F.struct("exact", "first.line")).alias("p"))
-        wanted = broadcast_if_small(stored(wanted, "wanted"), BROADCAST_ROWS)
-        read = keyed.join(wanted, in_documents(wanted)).select("p.exact", texts_of("text", "p.line").alias("norm"))
-        norms = stored(read.select(F.explode(F.arrays_zip("exact", "norm")).alias("t")).select("t.exact", "t.norm").dropDuplicates(["exact"]), "texts")
+    pairs, crowds = _candidates(distinct.withColumnRenamed("exact", "node"))
+    a, b = (distinct.select(F.col("exact").alias(x), F.struct("sim", "size").alias(f"of_{x}")) for x in "ab")
+    pairs = stored(pairs.distinct().join(a, "a").join(b, "b").filter(_in_range("of_a.", "of_b.")).select("a", "b"), "pairs")
+    ends = pairs.select(F.explode(F.array("a", "b")).alias("exact")).union(crowds.select("node")).distinct()
+    wanted = ends.join(distinct, "exact").groupBy(F.col("first.id").alias("d"), F.col("first.text_hash").alias("h")).agg(
+        F.collect_list(F.struct("exact", "first.line")).alias("p"))
+    wanted = broadcast_if_small(stored(wanted, "wanted"), BROADCAST_ROWS)
+    read = keyed.join(wanted, in_documents(wanted)).select("p.exact", texts_of("text", "p.line").alias("norm"))
+    norms = stored(read.select(F.explode(F.arrays_zip("exact", "norm")).alias("t")).select("t.exact", "t.norm").dropDuplicates(["exact"]), "texts")
+
+    def similar(pairs: DataFrame, tasks: int = 0) -> DataFrame:
+        """The pairs whose lines are near copies; ``tasks`` spreads pairs that take long for their size."""
         both = (pairs.join(norms.select(F.col("exact").alias("a"), F.col("norm").alias("x")), "a")
                 .join(norms.select(F.col("exact").alias("b"), F.col("norm").alias("y")), "b"))
+        both = both.repartition(tasks, "a", "b") if tasks else both
         return stored(both.filter(close("x", "y")).select("a", "b"), "links")
 
-    pairs, crowds = _candidates(distinct.withColumnRenamed("exact", "node"))
-    links = similar(pairs)
-    # In a crowd that no hash splits, a line unlike the first one is compared with all.
-    joined = links.select(F.col("a").alias("lead"), F.col("b").alias("node"))
-    alone = stored(crowds.filter("lead != node").join(joined, ["lead", "node"], "left_anti").select("crowd", F.col("node").alias("x")), "alone")
-    if not alone.isEmpty():
-        more = crowds.join(alone, "crowd").filter("x != node").select(F.least("x", "node").alias("a"), F.greatest("x", "node").alias("b"))
-        links = links.union(similar(more))
-    groups = connected_groups(links)
+    groups = connected_groups(similar(pairs))
+    rest = _apart(crowds, groups, distinct.select(F.col("exact").alias("node"), "sim", "size"))
+    rest = stored(rest.join(pairs, ["a", "b"], "left_anti"), "rest")
+    if not rest.isEmpty():
+        more = similar(rest, int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+        groups = connected_groups(groups.select(F.col("node").alias("a"), F.col("root").alias("b")).union(more))
     named = stored(distinct.join(groups, F.col("exact") == F.col("node"), "left")
                    .select("exact", "first", "n", F.coalesce("root", "exact").alias("group")), "named")
     keep = named.groupBy("group").agg(F.min("first").alias("keep"), F.sum("n").alias("total")).filter("total > 1")

@@ -14,6 +14,7 @@ from ledgerfold.llm.bits import majority_bits
 from ledgerfold.llm.graph import connected_groups
 from ledgerfold.llm.line_copies import dedup_lines
 from ledgerfold.llm.near_copies import link_fingerprints, near_copies
+from support import in_one_crowd, lines_with_a_slip
 
 SCHEMA = "doc_id long, text string, fp string, component_id int"
 
@@ -148,6 +149,13 @@ def test_lines_keep_their_first_occurrence(spark):
     assert dedup_lines(spark.createDataFrame([], SCHEMA)).count() == 0
 
 
+def test_near_copies_in_a_crowd_are_found_whatever_splits_it(spark, monkeypatch):
+    monkeypatch.setattr(line_copies, "_candidates", in_one_crowd(line_copies._candidates))
+    rows = lines_with_a_slip(8)
+    got = {r.row.doc_id: r.clean_text for r in dedup_lines(spark.createDataFrame(rows, "doc_id int, text string")).collect()}
+    assert got == {i: text if i < 8 else "" for i, text in rows}
+
+
 def test_compared_lines_with_other_words_stay(spark, monkeypatch):
     def all_pairs(nodes):
         b = nodes.select(F.col("node").alias("b"))

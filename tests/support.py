@@ -1,11 +1,13 @@
-"""Helpers shared by the tests: the test-table folder, DuckDB views and row bags."""
+"""Helpers shared by the tests: the test-table folder, DuckDB views, row bags and made-up lines."""
 
 from __future__ import annotations
 
 import datetime
 import os
+import random
 
 import duckdb
+from pyspark.sql import Window, functions as F
 
 from ledgerfold.functions import rules as R
 
@@ -56,3 +58,19 @@ def write_treatments(spark, root: str, rows: list[dict]) -> None:
         names = ("source_file", *columns)
         values = [tuple((defaults | r).get(c) for c in names) for r in rows] if layout == "recent" else []
         spark.createDataFrame(values, ", ".join(f"`{c}` string" for c in names)).write.parquet(os.path.join(root, f"treatments_{layout}.parquet"))
+
+
+def in_one_crowd(candidates):
+    """``candidates`` for lines that all share one bucket, but none of the parts into which it is split."""
+    def of(nodes):
+        place = F.row_number().over(Window.orderBy("node"))
+        apart = {f"b{i}": place for i in range(1, 12)}
+        return candidates(nodes.withColumns({**apart, "b0": F.lit(0), "parts": place.cast("long") * 32}))
+    return of
+
+
+def lines_with_a_slip(n: int) -> list[tuple[int, str]]:
+    """Made-up lines for the tests: ``n`` different ones, then each again with one other letter."""
+    rng = random.Random(4)
+    lines = [" ".join("".join(rng.choices("abcdefghiklmnorstu", k=6)) for _ in range(20)) for _ in range(n)]
+    return list(enumerate([*lines, *[line[:60] + "x" + line[61:] for line in lines]]))
