@@ -5,6 +5,8 @@ from __future__ import annotations
 import pytest
 
 import corpus_pipeline
+from ledgerfold.llm import line_copies
+from support import in_one_crowd, lines_with_a_slip
 
 WORDS = "river stone garden window letter market summer bridge teacher kitchen forest island copper velvet harbour lantern".split()
 
@@ -31,6 +33,12 @@ def test_one_row_of_each_text_stays_whatever_its_id(spark, odd_docs, small_dir):
     assert texts == sorted([(made_up(0), 1), (made_up(1), 1), (made_up(2), 0), (made_up(3), 3), ("", 4)])
 
 
+def test_documents_of_near_copied_lines_go_though_their_bucket_is_crowded(spark, small_dir, monkeypatch):
+    monkeypatch.setattr(line_copies, "_candidates", in_one_crowd(line_copies._candidates))
+    docs = spark.createDataFrame(lines_with_a_slip(8), "doc_id int, text string")
+    assert sorted(r.doc_id for r in corpus_pipeline.distinct_lines(spark, docs, small_dir).collect()) == list(range(8))
+
+
 @pytest.mark.parametrize("stage", [s for _, s in corpus_pipeline.STAGES], ids=[n for n, _ in corpus_pipeline.STAGES])
 def test_stages_take_odd_rows_and_empty_tables(spark, odd_docs, small_dir, stage):
     if stage is corpus_pipeline.good_quality:  # it learns from labelled rows of the table that it filters
