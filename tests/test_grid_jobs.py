@@ -5,8 +5,10 @@ from __future__ import annotations
 import os
 
 import pytest
+from pyspark.sql import functions as F
 
 from support import as_bag, data_root, duck, spark_bag
+from ledgerfold.operators import grid as G
 from ledgerfold.plans import registers
 from ledgerfold.plans.curate import curate
 from ledgerfold.plans.registers_sql import ALIGNED_REGISTER, GRID_SQL
@@ -103,3 +105,16 @@ def test_snapshot_changes_match_a_direct_diff(spark, catalogue_rows):
     assert got == expected
     changes = sorted(r[6] for r in got)
     assert changes.count("edited") == 2 and changes.count("dropped") == 2 and "added" in changes
+
+
+@pytest.mark.parametrize("job", [registers.forward_fill])
+def test_tasks_hold_no_more_rows_as_a_grid_grows(spark, scratch, monkeypatch, job):
+    cells = "if(row_index < 2, array('a', 'b'), array(if(row_index % 3 = 0, null, string(row_index)), 'x'))"
+    spark.range(4000).selectExpr("concat('w', id div 10) source", "'2019' sheet", "id % 10 row_index") \
+        .selectExpr("*", f"{cells} cells").write.parquet(f"{scratch}/sheet_rows.parquet")
+    usual = job(spark, scratch)
+    monkeypatch.setattr(G, "TASK_ROWS", 100, raising=False)
+    dealt = job(spark, scratch)
+    sizes = [r["count"] for r in dealt.groupBy(F.spark_partition_id()).count().collect()]
+    assert max(sizes) < sum(sizes) / 8
+    assert spark_bag(dealt) == spark_bag(usual)
