@@ -107,7 +107,7 @@ def test_snapshot_changes_match_a_direct_diff(spark, catalogue_rows):
     assert changes.count("edited") == 2 and changes.count("dropped") == 2 and "added" in changes
 
 
-@pytest.mark.parametrize("job", [registers.forward_fill, registers.extract_register_sheets])
+@pytest.mark.parametrize("job", [registers.forward_fill, registers.extract_register_sheets, registers.header_promote])
 def test_tasks_hold_no_more_rows_as_a_grid_grows(spark, scratch, monkeypatch, job):
     cells = "if(row_index < 2, array('a', 'b'), array(if(row_index % 3 = 0, null, string(row_index)), 'x'))"
     spark.range(4000).selectExpr("concat('w', id div 10) source", "'2019' sheet", "id % 10 row_index") \
