@@ -57,7 +57,8 @@ def patient_index(spark: SparkSession, root: str) -> DataFrame:
     details = most_frequent(rows, PATIENT, ("gender", "quintile", "dob"), (R.GENDER_DEFAULT, R.QUINTILE_DEFAULT))
     certain = address_register_link(spark, root).filter("status = 'matched' AND n_patients = 1").select("name_key", F.col("address_ids")[0].alias("patient_id"))
     book = current_address_book(spark, root).select("patient_id", "area_code", "street", "phone")
-    return history.join(details, list(PATIENT), "left").join(certain, "name_key", "left").join(book, "patient_id", "left").select(
+    addresses = certain.join(book, "patient_id", "left")  # before the patients, as those without an address would all meet in one task
+    return history.join(details, list(PATIENT), "left").join(addresses, "name_key", "left").select(
         *PATIENT, "gender", "quintile", "dob", "n_rows", "n_cancer", "first_year", "last_year", "patient_id", "area_code", "street", "phone")
 
 
