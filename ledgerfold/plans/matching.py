@@ -210,7 +210,8 @@ def match_scores(patients: DataFrame) -> DataFrame:
 
 def patient_match_scores(spark: SparkSession, root: str) -> DataFrame:
     """How likely register patients with like names are one person."""
-    rows = with_patient(curate_register(spark, root)).filter("patient_birth_year IS NOT NULL")
+    curated = curate_register(spark, root).select("name", "approx_year_of_birth", "gender").checkpoint(eager=True)  # classified once for all uses
+    rows = with_patient(curated).filter("patient_birth_year IS NOT NULL").select(*PATIENT, "gender").checkpoint(eager=True)
     genders = most_frequent(rows, PATIENT, ("gender",), (R.GENDER_DEFAULT,))
     single = address_ids(spark, root).filter(F.size("address_ids") == 1).select("name_key", F.col("address_ids")[0].alias("patient_id"))
     areas = single.join(current_address_book(spark, root), "patient_id").select("name_key", F.upper(F.trim("area_code")).alias("area"))

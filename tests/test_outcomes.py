@@ -9,6 +9,7 @@ import random
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from support import write_treatments
 from ledgerfold.functions import rules as R
@@ -59,6 +60,21 @@ def test_patient_records_take_known_and_most_frequent_values(spark, scratch):
     assert got == [("annlee", 1960, "Female", "2", "1 may 60", 3, 1, 2020, 2020, None, "A1", "1 Old St", "555")[:9] + ("P1", "A1", "1 Old St", "555")]
 
 
+def test_patients_without_an_address_are_spread_over_tasks(spark, scratch):
+    settings = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"}
+    before = {key: spark.conf.get(key) for key in settings}
+    try:
+        for key, value in settings.items():
+            spark.conf.set(key, value)
+        names = ["".join(letters) for letters in itertools.product("abcd", repeat=3)]
+        index = rows_of(spark, scratch, [{"name": name} for name in names], outcomes.patient_index)
+        tasks = [len(part) for part in index.select("name_key").rdd.glom().collect()]
+    finally:
+        for key, value in before.items():
+            spark.conf.set(key, value)
+    assert sum(tasks) == len(names) and max(tasks) < len(names) / 2
+
+
 def test_expected_complications_add_up_to_the_real_ones(spark, small_dir):
     got = outcomes.practice_complication_ratio(spark, small_dir).toPandas()
     assert len(got) > 1 and got["n_expected"].sum() == pytest.approx(got["n_complicated"].sum())
@@ -127,3 +143,15 @@ def test_planted_duplicates_are_found(spark):
     assert len(likely & planted) / len(planted) >= 0.9
     assert len(likely & planted) / len(likely) >= 0.8
     assert all(math.isfinite(r.weight) for r in scores)
+
+
+def test_rows_are_classified_once_to_match_patients(spark, scratch, monkeypatch):
+    classified, curate = spark.sparkContext.accumulator(0), matching.curate_register
+
+    def seen(name):
+        classified.add(1)
+        return name
+
+    monkeypatch.setattr(matching, "curate_register", lambda *of: curate(*of).withColumn("name", F.udf(seen, "string")("name")))
+    rows_of(spark, scratch, [{"name": name} for name in ("Ann Lee", "Ann Lea", "Bob Ray")], matching.patient_match_scores).count()
+    assert classified.value == 3
