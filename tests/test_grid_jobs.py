@@ -118,3 +118,10 @@ def test_tasks_hold_no_more_rows_as_a_grid_grows(spark, scratch, monkeypatch, jo
     sizes = [r["count"] for r in dealt.groupBy(F.spark_partition_id()).count().collect()]
     assert max(sizes) < sum(sizes) / 8
     assert spark_bag(dealt) == spark_bag(usual)
+
+
+def test_header_names_are_cleaned_by_several_tasks(spark):
+    rows = [(f"/{n}.xlsx", "2020", i, ["Date", "Name"]) for n in range(50) for i in range(2)]
+    names = G.sheet_header_names(spark.createDataFrame(rows, "source string, sheet string, row_index long, cells array<string>"), 2)
+    tasks = names.select("names", F.spark_partition_id().alias("task")).collect()
+    assert len(tasks) == 50 and len({row.task for row in tasks}) > 1
