@@ -150,6 +150,30 @@ def test_delimited_round_trip_is_exact(spark, tmp_path):
     assert D.read_headed(spark, out, "\t").count() == 1
 
 
+def test_many_tasks_write_and_read_one_file(spark, tmp_path, monkeypatch):
+    # Made-up values with quotes and line breaks, so that splits begin inside quoted fields.
+    cells = ["a\tb", ' "', "line\nbreak\n\n", "", None, "\r", "x\r\ny", "\n" * 40 + '"', "é", "plain", "\\", " "]
+    rows = [(str(i), cells[i % 12], cells[i * 5 % 12], cells[i // 12 % 12]) for i in range(500)]
+    df = spark.createDataFrame(rows, 'id string, `a "b"` string, c string, d string').repartition(7)
+    monkeypatch.setattr(D, "_STRETCH", 1000)
+    out = str(tmp_path / "one")
+    for _ in range(2):
+        D.write_delimited(df, out, "\t", single_file=True)
+    assert len([name for name in os.listdir(out) if name.endswith(".csv")]) == 1
+    assert spark_bag(D.read_headed(spark, out, "\t")) == spark_bag(df)
+    for size in (37, 400, 5000):
+        spark.conf.set("spark.sql.files.maxPartitionBytes", size)
+        spark.conf.set("spark.sql.files.openCostInBytes", 0)
+        try:
+            back = D.read_split(spark, out, "\t")
+            assert back.columns == df.columns and spark_bag(back) == spark_bag(df)
+        finally:
+            spark.conf.unset("spark.sql.files.maxPartitionBytes")
+            spark.conf.unset("spark.sql.files.openCostInBytes")
+    D.write_delimited(df.limit(0), out, "\t", single_file=True)
+    assert D.read_split(spark, out, "\t").columns == df.columns and D.read_split(spark, out, "\t").count() == 0
+
+
 def test_header_bound_reader(spark, tmp_path):
     folder = tmp_path / "files"
     folder.mkdir()
