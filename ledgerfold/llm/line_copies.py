@@ -8,7 +8,7 @@ are then compared with each other, so that no pair that shares a bucket is left
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pandas as pd
@@ -35,6 +35,8 @@ SMALLEST = 3  # least hashes that two lines share in a bucket
 CROWD = 8  # a bucket with more lines is split
 _SLICE = 1000  # lines of a crowd that one group of a join compares with the others
 _PART = 5  # bits of a further hash that splits a bucket
+LONG_LINE = 4000  # characters; longer lines are compared pair by pair, which takes less memory
+_TOGETHER = 1 << 18  # characters of lines that are compared at once
 _AHEAD = 8  # words passed over to find where two texts go on alike
 _HELD = 1 << 20  # bytes of lines gathered before they are hashed
 _GAP = b" " * 8
@@ -227,9 +229,96 @@ def near_equal(a: str, b: str) -> bool:
     return len(a) <= most or _aligned(a, b, most) <= most or edits(a, b, most) <= most
 
 
-def _close(batches: Iterator[tuple[pd.Series, pd.Series]]) -> Iterator[pd.Series]:
-    for left, right in batches:
-        yield pd.Series([near_equal(a, b) for a, b in zip(left, right)], dtype=bool)
+def _codes(texts: list[str], size: int) -> np.ndarray:
+    """The characters of texts of ``size`` characters, one column for each text."""
+    codes = np.frombuffer("".join(texts).encode("utf-32-le", "surrogatepass"), dtype="<u4").reshape(len(texts), size)
+    return codes.T
+
+
+def _within(pairs: list[tuple[str, str, int]]) -> np.ndarray:
+    """Whether each pair ``(a, b, most)`` differs by up to ``most`` edits; no ``b`` is longer than its ``a``.
+
+    The distance tables of all pairs are filled together, one line across the table
+    (equal sums of both places) after the other. Only places near the diagonal can lie on a way of up to
+    ``most`` edits. Pairs that have exceeded their limit everywhere are left out of the next lines.
+    Equal characters put in front bring the shorter texts to one length.
+    """
+    most, longer = np.array([m for _, _, m in pairs]), np.array([len(a) - len(b) for a, b, _ in pairs])
+    size, more = max(len(b) for _, b, _ in pairs), int(longer.max())
+    aside = (most - longer) // 2
+    low = int(aside.max()) // 2 * 2 + 2  # even, so that lines of even number hold places of even distance from the diagonal
+    half = (low + int((longer + aside).max())) // 2 + 1
+    edge, whole = low + half + 1, size + more
+    a = _codes([("\0" * (edge + size - len(b)) + a).ljust(whole + 2 * edge, "\0") for a, b, _ in pairs], whole + 2 * edge)
+    b = _codes([("\0" * (edge + size - len(b)) + b).ljust(whole + 2 * edge, "\0") for _, b, _ in pairs], whole + 2 * edge)[::-1]
+    kind = np.uint16 if max(a.max(), b.max()) < 1 << 16 and whole < 1 << 13 else np.uint32
+    a, b = np.ascontiguousarray(a, dtype=kind), np.ascontiguousarray(b, dtype=kind)
+    far = np.iinfo(kind).max // 2
+    even, odd = np.full((half + 1, len(pairs)), far, dtype=kind), np.full((half + 2, len(pairs)), far, dtype=kind)
+    even[low // 2] = 0
+    near, left = np.zeros(len(pairs), dtype=bool), np.arange(len(pairs))
+    for line in range(1, 2 * size + more + 1):
+        shift = line % 2
+        own, beside = (odd[1:-1], even) if shift else (even, odd)
+        first = (line - low + shift) // 2 - 1 + edge  # place in a of the first entry; its place in b falls as that in a grows
+        last = len(b) - 1 - ((line + low - shift) // 2 - 1 + edge)
+        cost = a[first:first + len(own)] ^ b[last:last + len(own)]
+        np.minimum(cost, 1, out=cost)
+        cost += own
+        np.minimum(beside[:-1], beside[1:], out=own)
+        own += 1
+        np.minimum(own, cost, out=own)
+        if line >= 2 * size:
+            done = np.flatnonzero(longer[left] == line - 2 * size)
+            near[left[done]] = own[(line - 2 * size + low - shift) // 2, done] <= most[left[done]]
+        elif line % 32 == 0:
+            open_ = np.minimum(even.min(axis=0), odd.min(axis=0)) <= most[left]
+            if 4 * open_.sum() < 3 * len(left):
+                left = left[open_]
+                if not len(left):
+                    break
+                a, b, even, odd = (np.ascontiguousarray(x[:, open_]) for x in (a, b, even, odd))
+    return near
+
+
+def near_equals(left: Iterable[str], right: Iterable[str], align: bool = True) -> np.ndarray:
+    """``near_equal`` of many pairs; those of similar length are compared together.
+
+    ``align`` first looks for equal words, which saves time where most pairs are near copies. The result is the same.
+    """
+    out, rest = [], []
+    for i, (a, b) in enumerate(zip(left, right)):
+        if len(a) < len(b):
+            a, b = b, a
+        most = int((1 - SIMILARITY) * len(a) + 1e-9)
+        if len(a) - len(b) > most:
+            out.append(False)
+        elif len(a) > LONG_LINE:
+            out.append(near_equal(a, b))
+        else:
+            a, b = _differing(a, b)
+            out.append(len(a) <= most or align and _aligned(a, b, most) <= most)
+            if not out[-1]:
+                # of similar length first, then of similar limit
+                rest.append((len(b).bit_length(), len(b) >> max(len(b).bit_length() - 3, 0), most, i, a, b))
+    out = np.array(out, dtype=bool)
+    rest.sort(key=lambda r: r[:4])
+    start, size = 0, 0
+    for end, (*length, most, _, a, _) in enumerate(rest):
+        if length != [*rest[start][:2]] or most > 1.5 * rest[start][2] + 8 or size > _TOGETHER:
+            out[[r[3] for r in rest[start:end]]] = _within([(a, b, most) for _, _, most, _, a, b in rest[start:end]])
+            start, size = end, 0
+        size += len(a)
+    if rest:
+        out[[r[3] for r in rest[start:]]] = _within([(a, b, most) for _, _, most, _, a, b in rest[start:]])
+    return out
+
+
+def _close(align: bool) -> Callable:
+    def close(batches: Iterator[tuple[pd.Series, pd.Series]]) -> Iterator[pd.Series]:
+        for left, right in batches:
+            yield pd.Series(near_equals(left, right, align), dtype=bool)
+    return close
 
 
 def _texts(batches: Iterator[tuple[pd.Series, pd.Series]]) -> Iterator[pd.Series]:
@@ -316,7 +405,7 @@ def dedup_lines(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") ->
     Null texts stay null; an empty table gives no rows.
     """
     sketch = ["sim", "parts", "size", *[f"b{i}" for i in range(BUCKETS)]]
-    texts_of, close = F.pandas_udf(_texts, "array<string>"), F.pandas_udf(_close, "boolean")
+    texts_of = F.pandas_udf(_texts, "array<string>")
     left_of = F.pandas_udf(_without, "string").asNondeterministic()  # so that a filter on its result doesn't run it again
     keyed = docs.select(F.struct("*").alias("row"), F.col(doc_id).alias("id"), F.col(text).alias("text"), F.xxhash64(text).alias("text_hash"))
     schema = StructType([*keyed.select("id", "text_hash").schema]).add("line", IntegerType()).add("exact", LongType())
@@ -324,7 +413,8 @@ def dedup_lines(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") ->
         schema = schema.add(name, LongType() if name in ("sim", "parts") else IntegerType())
     lines = stored(keyed.select("id", "text_hash", "text").mapInArrow(_fingerprints, schema), "lines")
     place = F.struct("id", "text_hash", "line")
-    distinct = stored(lines.groupBy("exact").agg(F.min(place).alias("first"), F.count("*").alias("n"), *[F.min(c).alias(c) for c in sketch]), "distinct")
+    first = lines.groupBy("exact").agg(F.min(F.struct(place.alias("place"), *sketch)).alias("first"), F.count("*").alias("n"))
+    distinct = stored(first.select("exact", F.col("first.place").alias("first"), "n", *[f"first.{c}" for c in sketch]), "distinct")
 
     def in_documents(rows: DataFrame):
         return keyed.id.eqNullSafe(rows.d) & (keyed.text_hash == rows.h)
@@ -339,21 +429,22 @@ def dedup_lines(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") ->
     read = keyed.join(wanted, in_documents(wanted)).select("p.exact", texts_of("text", "p.line").alias("norm"))
     norms = stored(read.select(F.explode(F.arrays_zip("exact", "norm")).alias("t")).select("t.exact", "t.norm").dropDuplicates(["exact"]), "texts")
 
-    def similar(pairs: DataFrame, tasks: int = 0) -> DataFrame:
+    def similar(pairs: DataFrame, align: bool, tasks: int = 0) -> DataFrame:
         """The pairs whose lines are near copies; ``tasks`` spreads pairs that take long for their size."""
+        close = F.pandas_udf(_close(align), "boolean")
         both = (pairs.join(norms.select(F.col("exact").alias("a"), F.col("norm").alias("x")), "a")
                 .join(norms.select(F.col("exact").alias("b"), F.col("norm").alias("y")), "b"))
         both = both.repartition(tasks, "a", "b") if tasks else both
         return stored(both.filter(close("x", "y")).select("a", "b"), "links")
 
-    groups = connected_groups(similar(pairs))
+    groups = connected_groups(similar(pairs, align=True))
     rest = _apart(crowds, groups, distinct.select(F.col("exact").alias("node"), "sim", "size"))
     rest = stored(rest.join(pairs, ["a", "b"], "left_anti"), "rest")
     if not rest.isEmpty():
-        more = similar(rest, int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+        more = similar(rest, align=False, tasks=int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")))
         groups = connected_groups(groups.select(F.col("node").alias("a"), F.col("root").alias("b")).union(more))
     named = stored(distinct.join(groups, F.col("exact") == F.col("node"), "left")
-                   .select("exact", "first", "n", F.coalesce("root", "exact").alias("group")), "named")
+                   .filter("root is not null or n > 1").select("exact", "first", "n", F.coalesce("root", "exact").alias("group")), "named")
     keep = named.groupBy("group").agg(F.min("first").alias("keep"), F.sum("n").alias("total")).filter("total > 1")
     keep = broadcast_if_small(stored(named.join(keep, "group").select("exact", "keep"), "keep"), BROADCAST_ROWS)
     removed = (lines.join(keep, "exact").filter(place != F.col("keep")).groupBy(F.col("id").alias("d"), F.col("text_hash").alias("h"))

@@ -135,6 +135,24 @@ def test_quick_acceptance_equals_the_edit_distance():
     assert all(line_copies._aligned(a, b, 1e9) >= line_copies.edits(a, b) for a, b in zip(left, right))
 
 
+@pytest.mark.parametrize("align", [True, False])
+def test_lines_compared_together_give_what_each_pair_gives(align):
+    rng = random.Random(12)
+    left, right = [], []
+    for letters in ("ab", "abcdefgh ", "xyz\U0001F600\u00e9") * 300:
+        line = rng.choices(letters, k=rng.randrange(120))
+        other = [c for c in line if rng.random() > 0.1]
+        for _ in range(rng.randrange(len(line) // 6 + 1)):
+            other.insert(rng.randrange(len(other) + 1), rng.choice(letters))
+        left.append("".join(line))
+        right.append("".join(other))
+    left, right = [*left, "", "c" * 5000], [*right, "", "c" * 4500 + "d" * 400]
+    want = [line_copies.edits(a, b) <= 0.2 * max(len(a), len(b)) + 1e-9 for a, b in zip(left, right)]
+    assert 100 < sum(want) < len(want) - 100
+    assert line_copies.near_equals(left, right, align).tolist() == want
+    assert line_copies.near_equals([], []).tolist() == []
+
+
 def test_lines_keep_their_first_occurrence(spark):
     rng = random.Random(2)
     line = " ".join("".join(rng.choices("abcdefghiklmnorstu", k=6)) for _ in range(60)) + "."
