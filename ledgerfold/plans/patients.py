@@ -93,17 +93,31 @@ def one_slip_apart(a: Column, b: Column) -> Column:
     return (edits == 1) | swap
 
 
+def without_letter(name: Column, i: Column) -> Column:
+    """``name`` without its letter number ``i``; all of it for 0."""
+    return F.concat(F.substring(name, F.lit(1), i - 1), F.substring(name, i + 1, F.length(name)))
+
+
 def similar_names(names: DataFrame) -> DataFrame:
     """Pairs ``(a, b)``, a before b, of the distinct keys ``name`` that are one slip apart.
 
     Such names share a text that is one of them or either with one letter
-    left out. So few names share each text that they are joined on it.
+    left out. So few names share each text that all of them are compared.
+    Texts meet by their first and last two letters. These are the name's own
+    unless one of its outer letters is left out, so a name is shuffled five
+    times at most, and its other texts are made afterwards.
     """
-    shorter = F.transform(F.sequence(F.lit(1), F.length("name")), lambda i: F.concat(
-        F.substring(F.col("name"), F.lit(1), i - 1), F.substring(F.col("name"), i + 1, F.length("name"))))
-    texts = names.select("name", F.explode(F.array_distinct(F.concat(F.array("name"), shorter))).alias("text"))
-    a, b = texts.withColumnRenamed("name", "a"), texts.withColumnRenamed("name", "b")
-    return a.join(b, "text").filter(F.col("a") < F.col("b")).select("a", "b").distinct().filter(one_slip_apart(F.col("a"), F.col("b")))
+    tasks = int(names.sparkSession.conf.get("spark.sql.shuffle.partitions"))  # not fewer for few bytes, as the texts take more room
+    name, left_out, length = F.col("name"), F.col("left_out"), F.length("name")
+    outer = F.filter(F.array_distinct(F.array(F.lit(0), F.lit(1), F.lit(2), length - 1, length)), lambda i: i.between(0, length))
+    text = without_letter(name, left_out)
+    dealt = names.select("name", F.explode(outer).alias("left_out")) \
+        .select("name", "left_out", F.concat(F.left(text, F.lit(2)), F.right(text, F.lit(2))).alias("ends")).repartition(tasks, "ends")
+    inner = F.when((left_out == 0) & (length >= 5), F.concat(F.array(F.lit(0)), F.sequence(F.lit(3), length - 2))).otherwise(F.array(left_out))
+    texts = dealt.select("name", "ends", F.explode(inner).alias("left_out")).select("name", "ends", text.alias("text"))
+    before = Window.partitionBy("ends", "text").orderBy("name").rowsBetween(Window.unboundedPreceding, -1)
+    pairs = texts.select(F.collect_list("name").over(before).alias("earlier"), F.col("name").alias("b")).select(F.explode("earlier").alias("a"), "b")
+    return pairs.distinct().filter(one_slip_apart(F.col("a"), F.col("b")))
 
 
 def misspelt_patient_pairs(spark: SparkSession, root: str) -> DataFrame:

@@ -76,6 +76,17 @@ def test_similar_names_equal_a_comparison_of_all_pairs(spark):
     assert got == {(a, b) for a in names for b in names if a < b and one_slip(a, b)}
 
 
+def test_similar_names_may_be_long_repeated_empty_or_absent(spark):
+    rng = random.Random(4)
+    long = ["".join(rng.choices("abc", k=rng.randint(7, 9))) for _ in range(40)]
+    slips = [name[:i] + put + name[i + cut:] for name in long for i in (0, 1, 3, len(name) - 2, len(name) - 1) for put, cut in (("", 1), ("a", 0), ("b", 1), (name[i:i + 2][::-1], 2))]
+    names = [*long, *slips, "", "a", "a", "ab"]
+    found = patients.similar_names(spark.createDataFrame([(n,) for n in [*names, None]], "name string"))
+    got = [tuple(r) for r in found.collect()]
+    assert sorted(got) == sorted((a, b) for a in set(names) for b in set(names) if a < b and one_slip(a, b))
+    assert "hashpartitioning(text" not in found._jdf.queryExecution().executedPlan().toString()  # names are shuffled, not every text made of them
+
+
 def test_treatment_days(spark):
     day = datetime.date(2020, 2, 29)
     texts = {"2020-02-29": day, " 2020-02-29 ": day, "29/02/2020": day, "2020-02-29 13:05:00": day, "2019-02-29": None, "2020-02-29 25:00:00": None,
