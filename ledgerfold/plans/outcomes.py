cancer_free_survival: go through the register once

Symptom: The survival table shuffles far more than the register's tables hold.
Evidence: The register was classified and matched to patients again for the diagnoses of each patient's first day, and a further run of the cancer days gave the last day of all. Over the small input, 26 MB were written to shuffles and 35 MB read, at 1583 CPU seconds a GB. Over the large input (event log) it was 327 and 368 MB.
Fix: Each cancer day now keeps its diagnoses, so the second pass and the join to it are gone. The last day of all is found among the final counts, which have a few rows per day of the register's years.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1533 -> 1181 s, shuffle 3.27 -> 1.73 GB, spill 0.00 -> 0.00 GB, read 0.68 -> 0.42 GB, longest task 27 -> 31 s, peak JVM execution memory of a task 252 -> 218 MB; at 6 GB of input CPU 7242 -> 4807 s, shuffle 19.08 -> 10.09 GB, spill 0.00 -> 0.00 GB, read 4.08 -> 2.53 GB, longest task 71 -> 63 s, peak JVM execution memory of a task 604 -> 403 MB; with hot keys, at 1 GB of input CPU 1575 -> 1042 s, shuffle 3.34 -> 1.77 GB, spill 0.00 -> 0.00 GB, read 0.68 -> 0.42 GB, longest task 27 -> 27 s, peak JVM execution memory of a task 252 -> 218 MB.

@@ -10,7 +10,7 @@ from ..functions import rules as R
 from ..operators import tables as T
 from ..sources.parquet import treatments
 from .curate import classify_rows, curate_register, keep_condition
-from .patients import address_register_link, current_address_book, repeat_cancer_intervals, treatment_day, with_patient
+from .patients import address_register_link, current_address_book, repeat_cancer_intervals, treatments_by_day, with_patient
 
 PATIENT = ("name_key", "patient_birth_year")
 INCOMPLETE = "Incomplete Excision"
@@ -66,10 +66,6 @@ def incomplete_excision() -> Column:
     return (F.col("cancer_flag") == 1) & (F.col("surgical_results") == INCOMPLETE)
 
 
-def treatments_by_day(curated: DataFrame) -> DataFrame:
-    return with_patient(curated).withColumn("day", treatment_day(F.col("date_of_treatment")))
-
-
 def incomplete_excision_followup(spark: SparkSession, root: str) -> DataFrame:
     """Every day on which a patient's cancer was not fully removed, with the next treatment of the same site."""
     days = treatments_by_day(curate_register(spark, root)).filter("patient_birth_year IS NOT NULL AND day IS NOT NULL") \
@@ -100,15 +96,23 @@ def practice_complication_ratio(spark: SparkSession, root: str) -> DataFrame:
 
 
 def cancer_free_survival(spark: SparkSession, root: str) -> DataFrame:
-    """Per diagnosis the share of patients still without another cancer treatment after so many days (Kaplan-Meier)."""
-    days = repeat_cancer_intervals(spark, root)
-    end = days.agg(F.max("treatment_date")).scalar()
-    patients = days.groupBy(*PATIENT).agg(F.min("treatment_date").alias("first"), F.min(F.when(F.col("cancer_day_number") == 2, F.col("treatment_date"))).alias("second"))
-    patients = patients.select(*PATIENT, "first", F.col("second").isNotNull().alias("again"), F.date_diff(F.coalesce("second", end), "first").alias("days"))
-    flags = F.explode(F.array_distinct(F.array("scc_flag", "bcc_flag", "mm_flag"))).alias("diagnosis")
-    diagnoses = treatments_by_day(curate_register(spark, root)).filter("cancer_flag = 1").select(*PATIENT, F.col("day").alias("first"), flags) \
-        .filter(F.col("diagnosis") != R.MARKER_DEFAULT).distinct()
-    counts = patients.join(diagnoses, [*PATIENT, "first"]).groupBy("diagnosis", "days").agg(F.count(F.lit(1)).alias("n"), F.count_if("again").alias("n_events"))
+    """Per diagnosis the share of patients still without another cancer treatment after so many days (Kaplan-Meier).
+
+    A day's diagnoses are kept with it, and the end of the register is found among the counts, so the register is gone through once.
+    """
+    labels = {f"{marker.column}_flag": marker.label for marker in R.MARKERS.values()}
+    days = repeat_cancer_intervals(spark, root, tuple(F.bool_or(F.col(flag) == label).alias(flag) for flag, label in labels.items()))
+    own = Window.partitionBy(*PATIENT).orderBy("treatment_date")
+    firsts = days.withColumn("second", F.lead("treatment_date").over(own)) \
+        .withColumn("last", F.last("treatment_date").over(own.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))).filter("cancer_day_number = 1")
+    diagnosis = F.explode(F.array_compact(F.array(*[F.when(F.col(flag), label) for flag, label in labels.items()]))).alias("diagnosis")
+    watched = firsts.select(diagnosis, F.date_diff("second", "treatment_date").alias("to_second"),
+                            F.when(F.col("second").isNull(), F.col("treatment_date")).alias("since"), "last")
+    counts = watched.groupBy("diagnosis", "to_second", "since").agg(F.count(F.lit(1)).alias("n"), F.max("last").alias("last"))
+    end = F.max("last").over(Window.partitionBy())  # over a few rows per day of the register's years, as below
+    events = F.when(F.col("to_second").isNotNull(), F.col("n")).otherwise(0)
+    counts = counts.select("diagnosis", F.coalesce("to_second", F.date_diff(end, "since")).alias("days"), "n", events.alias("events")) \
+        .groupBy("diagnosis", "days").agg(F.sum("n").alias("n"), F.sum("events").alias("n_events"))
     order = Window.partitionBy("diagnosis").orderBy("days")  # as many rows as there are days in the register's years
     at_risk = counts.withColumn("n_at_risk", F.sum("n").over(order.rowsBetween(Window.currentRow, Window.unboundedFollowing))).filter("n_events > 0")
     free = F.product(1 - F.col("n_events") / F.col("n_at_risk")).over(order.rowsBetween(Window.unboundedPreceding, Window.currentRow))

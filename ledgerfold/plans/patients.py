@@ -146,11 +146,17 @@ def treatment_day(text: Column) -> Column:
     return F.coalesce(iso, british).try_cast("date")
 
 
-def repeat_cancer_intervals(spark: SparkSession, root: str) -> DataFrame:
-    """Every patient's cancer treatment days in order, with the days since the one before."""
-    rows = with_patient(curate_register(spark, root)).filter((F.col("cancer_flag") == 1) & F.col("patient_birth_year").isNotNull())
-    days = rows.select("name_key", "patient_birth_year", treatment_day(F.col("date_of_treatment")).alias("treatment_date")).filter("treatment_date IS NOT NULL") \
-        .groupBy("name_key", "patient_birth_year", "treatment_date").agg(F.count(F.lit(1)).alias("n_rows"))
+def treatments_by_day(curated: DataFrame) -> DataFrame:
+    return with_patient(curated).withColumn("day", treatment_day(F.col("date_of_treatment")))
+
+
+def repeat_cancer_intervals(spark: SparkSession, root: str, of_day: tuple[Column, ...] = ()) -> DataFrame:
+    """Every patient's cancer treatment days in order, with the days since the one before.
+
+    ``of_day`` adds aggregates of a day's cancer rows.
+    """
+    rows = treatments_by_day(curate_register(spark, root)).filter((F.col("cancer_flag") == 1) & F.col("patient_birth_year").isNotNull() & F.col("day").isNotNull())
+    days = rows.groupBy("name_key", "patient_birth_year", F.col("day").alias("treatment_date")).agg(F.count(F.lit(1)).alias("n_rows"), *of_day)
     order = Window.partitionBy("name_key", "patient_birth_year").orderBy("treatment_date")
     return days.withColumn("cancer_day_number", F.row_number().over(order)) \
         .withColumn("days_since_previous", F.date_diff("treatment_date", F.lag("treatment_date").over(order)))

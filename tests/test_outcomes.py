@@ -54,6 +54,20 @@ def test_survival_counts_those_still_watched(spark, scratch):
     assert got[0][3] == pytest.approx(2 / 3) and got[1][3] == 0
 
 
+def test_survival_counts_the_diagnoses_of_the_first_day(spark, scratch):
+    rows = [{"date": "2020-01-01", "scc": "Y"}, {"date": "2020-01-01", "bcc": "Y"}, {"date": "2020-01-01", "bcc": "Y"}, {"date": "2020-01-11", "mm": "Y"}, {"date": "2020-01-31", "scc": "Y"},
+            {"name": "Bob Ray", "date": "2020-01-06", "bcc": "Y"}, {"name": "Bob Ray", "date": "tbc", "scc": "Y"}, {"name": "Bob Ray", "date": None, "scc": "Y"},
+            {"name": "Cat Doe", "date": "2020-02-09", "scc": "Y", "age": None}, {"name": None, "date": "2020-02-09", "scc": "Y"}, {"name": "Dan Fox", "date": "2020-02-09"}]
+    survival = rows_of(spark, scratch, rows, outcomes.cancer_free_survival)
+    assert {tuple(r) for r in survival.collect()} == {("Squamous Cell Carcinoma", 10, 1, 1, 0.0), ("Basal Cell Carcinoma", 10, 2, 1, 0.5)}
+    scans = survival._jdf.queryExecution().optimizedPlan().toString().count("Relation [")
+    assert scans <= 2 * 3  # of the three tables: for the treatments and for their patients
+
+
+def test_survival_without_treatments_is_empty(spark, scratch):
+    assert rows_of(spark, scratch, [], outcomes.cancer_free_survival).collect() == []
+
+
 def test_patient_records_take_known_and_most_frequent_values(spark, scratch):
     rows = [{"dob": "1 may 60", "q": "9"}, {"dob": "1 may 60", "q": "2", "scc": "Y", "notes": "x"}, {"dob": "2 may 60", "q": "3", "m_f": "?"}, {"name": "Bo Li", "age": None}]
     got = [tuple(r) for r in rows_of(spark, scratch, rows, outcomes.patient_index).collect()]
